@@ -40,7 +40,7 @@ def model_catalog(listing: DataFrame, root: str = "models", prefix: str = MODEL_
         F.concat(F.lit("v1."), (F.row_number().over(order) - 1).cast("string")).alias("version"),
         F.concat(F.lit(root + "/"), F.col("_name")).alias("path"),
         "timestamp",
-        F.to_timestamp("timestamp", "yyyyMMdd_HHmmss").alias("saved_at"))
+        F.try_to_timestamp("timestamp", F.lit("yyyyMMdd_HHmmss")).alias("saved_at"))
 
 
 def _files_of_catalog(listing: DataFrame, catalog: DataFrame) -> DataFrame:
