@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 MODEL_PREFIX = "Logistic_Regression_"
 TIMESTAMP_PATTERN = r"\d{8}_\d{6}"
+# Spark 3 names a metadata file part-00000; Spark 4 adds a write id and extension.
+METADATA_FILE = r"metadata/part-00000([-.][^/]*)?"
 CARD_FIELDS = {"Model": "model", "Saved on": "saved_on", "Accuracy": "accuracy",
                "F1 Score": "f1", "Training approach": "training_approach"}
 
@@ -87,21 +89,18 @@ def load_check(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     kind = F.regexp_replace(F.regexp_extract("stage", "^stages/(.*)$", 1), r"^[0-9]+_", "")
     needs_data = kind.startswith("IDF") | kind.startswith("LogisticRegression")
     required = (stage_dirs.select("version", F.concat("stage", F.lit("/metadata/part-00000")).alias("part"),
-                                  F.concat("stage", F.lit("/metadata/part-00000")).alias("pattern"))
+                                  F.concat(F.lit("^"), F.col("stage"), F.lit("/" + METADATA_FILE + "$"))
+                                  .alias("pattern"))
                 .unionByName(stage_dirs.where(needs_data).select(
                     "version", F.concat("stage", F.lit("/data/")).alias("part"),
                     F.concat(F.lit("^"), F.col("stage"), F.lit("/data/part-[^/]*$")).alias("pattern")))
                 .unionByName(catalog.select("version", F.lit("metadata/part-00000").alias("part"),
-                                            F.lit("metadata/part-00000").alias("pattern"))))
+                                            F.lit("^" + METADATA_FILE + "$").alias("pattern"))))
     present = files.select(F.col("version").alias("p_version"), F.col("rel").alias("p_rel"))
-    exact = required.where(~F.col("pattern").startswith("^"))
-    data = required.where(F.col("pattern").startswith("^"))
-    found_exact = exact.join(present, (F.col("version") == F.col("p_version"))
-                             & (F.col("pattern") == F.col("p_rel")), "left_semi")
-    found_data = data.join(present, (F.col("version") == F.col("p_version"))
-                           & F.expr("p_rel rlike pattern"), "left_semi")
-    missing = required.select("version", "part").subtract(
-        found_exact.select("version", "part").unionByName(found_data.select("version", "part")))
+    # a version has a few dozen files: the semi-join runs per version key
+    found = required.join(present, (F.col("version") == F.col("p_version"))
+                          & F.expr("p_rel rlike pattern"), "left_semi")
+    missing = required.select("version", "part").subtract(found.select("version", "part"))
     missing_list = missing.groupBy("version").agg(F.sort_array(F.collect_list("part")).alias("missing"))
     stage_count = stage_dirs.groupBy("version").agg(F.count(F.lit(1)).cast("int").alias("stages"))
     out = (catalog.select("version", "path").join(stage_count, "version", "left")
@@ -115,7 +114,7 @@ def load_check(listing: DataFrame, catalog: DataFrame) -> DataFrame:
 def settings(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Model settings read from saved stage metadata, one row per version."""
     files = _files_of_catalog(listing, catalog)
-    meta = files.where(F.col("rel").rlike("^stages/[^/]+/metadata/part-00000$"))
+    meta = files.where(F.col("rel").rlike("^stages/[^/]+/" + METADATA_FILE + "$"))
     kind = F.element_at(F.split(F.get_json_object("content", "$.class"), r"\."), -1)
     param = lambda name: F.get_json_object("content", f"$.paramMap.{name}")
     staged = meta.select("version", kind.alias("kind"), "content")
@@ -127,7 +126,7 @@ def settings(listing: DataFrame, catalog: DataFrame) -> DataFrame:
         pick("LogisticRegressionModel", "maxIter").cast("int").alias("max_iter"),
         pick("LogisticRegressionModel", "labelCol").alias("label_col"),
         pick("StopWordsRemover", "locale").alias("stop_locale"))
-    spark_version = (files.where(F.col("rel") == "metadata/part-00000")
+    spark_version = (files.where(F.col("rel").rlike("^" + METADATA_FILE + "$"))
                      .groupBy("version").agg(F.max(F.get_json_object("content", "$.sparkVersion"))
                                              .alias("spark_version")))
     return (catalog.select("version").join(per_version, "version", "left")

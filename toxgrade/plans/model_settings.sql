@@ -13,7 +13,7 @@ WITH cat AS (
   FROM model_files f JOIN cat c ON starts_with(f.path, c.path || '/')
 ), meta AS (
   SELECT version, string_split(json_extract_string(content, '$.class'), '.')[-1] AS kind, content
-  FROM files WHERE regexp_matches(rel, '^stages/[^/]+/metadata/part-00000$')
+  FROM files WHERE regexp_full_match(rel, 'stages/[^/]+/metadata/part-00000([-.][^/]*)?')
 ), conf AS (
   SELECT c.version,
     CAST(max(CASE WHEN kind = 'HashingTF' THEN json_extract_string(content, '$.paramMap.numFeatures') END) AS INTEGER) AS num_features,
@@ -23,7 +23,7 @@ WITH cat AS (
     max(CASE WHEN kind = 'LogisticRegressionModel' THEN json_extract_string(content, '$.paramMap.labelCol') END) AS label_col,
     max(CASE WHEN kind = 'StopWordsRemover' THEN json_extract_string(content, '$.paramMap.locale') END) AS stop_locale,
     (SELECT max(json_extract_string(content, '$.sparkVersion')) FROM files f
-      WHERE f.version = c.version AND f.rel = 'metadata/part-00000') AS spark_version
+      WHERE f.version = c.version AND regexp_full_match(f.rel, 'metadata/part-00000([-.][^/]*)?')) AS spark_version
   FROM cat c LEFT JOIN meta USING (version) GROUP BY c.version
 )
 SELECT version, num_features, min_doc_freq, family, max_iter, label_col, stop_locale, spark_version FROM conf

@@ -23,7 +23,8 @@ WITH cat AS (
   SELECT r.version, r.part FROM required r
   WHERE NOT EXISTS (
     SELECT 1 FROM files f WHERE f.version = r.version AND (
-      (NOT ends_with(r.part, '/data/') AND f.rel = r.part)
+      (NOT ends_with(r.part, '/data/')
+       AND regexp_full_match(f.rel, replace(r.part, '.', '\.') || '([-.][^/]*)?'))
       OR (ends_with(r.part, '/data/') AND starts_with(f.rel, r.part || 'part-')
           AND strpos(substr(f.rel, length(r.part) + 1), '/') = 0)))
 ), checks AS (
@@ -54,7 +55,7 @@ WITH cat AS (
   GROUP BY f.version, f.path
 ), meta AS (
   SELECT version, string_split(json_extract_string(content, '$.class'), '.')[-1] AS kind, content
-  FROM files WHERE regexp_matches(rel, '^stages/[^/]+/metadata/part-00000$')
+  FROM files WHERE regexp_full_match(rel, 'stages/[^/]+/metadata/part-00000([-.][^/]*)?')
 ), conf AS (
   SELECT c.version,
     CAST(max(CASE WHEN kind = 'HashingTF' THEN json_extract_string(content, '$.paramMap.numFeatures') END) AS INTEGER) AS num_features,
@@ -64,7 +65,7 @@ WITH cat AS (
     max(CASE WHEN kind = 'LogisticRegressionModel' THEN json_extract_string(content, '$.paramMap.labelCol') END) AS label_col,
     max(CASE WHEN kind = 'StopWordsRemover' THEN json_extract_string(content, '$.paramMap.locale') END) AS stop_locale,
     (SELECT max(json_extract_string(content, '$.sparkVersion')) FROM files f
-      WHERE f.version = c.version AND f.rel = 'metadata/part-00000') AS spark_version
+      WHERE f.version = c.version AND regexp_full_match(f.rel, 'metadata/part-00000([-.][^/]*)?')) AS spark_version
   FROM cat c LEFT JOIN meta USING (version) GROUP BY c.version
 )
 SELECT c.version, c.timestamp, k.loadable, d.accuracy, d.f1, d.training_approach, s.num_features, s.family

@@ -30,7 +30,7 @@ def list_model_store(spark: SparkSession, base: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
              .select("path", "length", "modificationTime"))
     rel = F.expr(f"substring(path, {len(root) + 2})")
-    is_text = (F.col("path").endswith("/README.txt") | F.col("path").endswith("/metadata/part-00000")
+    is_text = (F.col("path").endswith("/README.txt") | F.col("path").rlike("/metadata/part-00000[^/]*$")
                | F.col("path").endswith(".md"))
     texts = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
              .where(is_text & (F.col("length") < TEXT_FILE_LIMIT))
