@@ -140,3 +140,17 @@ def test_request_validation(spark):
     flat = req.flatten(validated).orderBy("request_id", "position").collect()
     assert [(r.request_id, r.position, r.comment_text) for r in flat] == \
         [(1, 0, "hello"), (2, 0, "a"), (2, 1, "b"), (2, 2, "a")]
+
+
+def test_named_pipelines_with_and_without_scaler(spark):
+    rows = _marker_rows(spark, copies=6)
+    train = rows.where(~F.col("id").endswith("-0"))
+    test = rows.where(F.col("id").endswith("-0"))
+    configs = {"plain": training.ModelConfig(num_features=128),
+               "scaled": training.ModelConfig(num_features=128, scale_features=True)}
+    models, metrics = training.train_pipelines(train, test, configs)
+    assert set(models) == {"plain", "scaled"}
+    assert any(type(s).__name__ == "StandardScalerModel" for s in models["scaled"].stages)
+    got = {r.name: r for r in metrics.collect()}
+    assert got["plain"].accuracy == 1.0 and got["scaled"].accuracy == 1.0
+    assert got["plain"].test_rows == 7 and got["plain"].train_rows == 35

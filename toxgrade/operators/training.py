@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from toxgrade.functions.text import (CLEAN_COL, FEATURES_COL, FILTERED_COL, RAW_FEATURES_COL,
                                      TEXT_COL, WORDS_COL, hashing_stage, normalizer_stage,
                                      stop_words_stage, tokenizer_stage)
+from toxgrade.operators.evaluate import evaluate
 from toxgrade.session import default_parallelism, path_exists
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ class ModelConfig:
     min_doc_freq: int = 0
     label_col: str = LABEL
     text_col: str = TEXT_COL
+    scale_features: bool = False
 
 
 DEFAULT_CONFIG = ModelConfig()
@@ -50,18 +52,27 @@ UNDERSAMPLED_CONFIG = replace(DEFAULT_CONFIG, num_features=10000, family="auto")
 
 
 def build_pipeline(config: ModelConfig = DEFAULT_CONFIG) -> Pipeline:
-    lr = LogisticRegression(labelCol=config.label_col, featuresCol=FEATURES_COL,
+    """Normaliser, tokenizer, stop words, hashing, IDF, optional scaler, logistic regression.
+
+    The scaler (divide by the training standard deviation, no centring) is
+    off by default, as in the published models.
+    """
+    features_col = "scaled_features" if config.scale_features else FEATURES_COL
+    lr = LogisticRegression(labelCol=config.label_col, featuresCol=features_col,
                             maxIter=config.max_iter, family=config.family,
                             regParam=config.reg_param, elasticNetParam=config.elastic_net_param,
                             tol=config.tol, standardization=config.standardization)
-    return Pipeline(stages=[
+    stages = [
         normalizer_stage(config.text_col, CLEAN_COL),
         tokenizer_stage(CLEAN_COL, WORDS_COL),
         stop_words_stage(WORDS_COL, FILTERED_COL),
         hashing_stage(config.num_features, FILTERED_COL, RAW_FEATURES_COL),
         IDF(inputCol=RAW_FEATURES_COL, outputCol=FEATURES_COL, minDocFreq=config.min_doc_freq),
-        lr,
-    ])
+    ]
+    if config.scale_features:
+        stages.append(StandardScaler(inputCol=FEATURES_COL, outputCol=features_col,
+                                     withStd=True, withMean=False))
+    return Pipeline(stages=[*stages, lr])
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -89,6 +100,31 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
                          vector_to_array(F.col("probability")).alias("probability"))
 
 
+def train_pipelines(train: DataFrame, test: DataFrame,
+                    configs: dict[str, ModelConfig]) -> tuple[dict[str, PipelineModel], DataFrame]:
+    """Fit each named pipeline on ``train``, score ``test`` and evaluate it.
+
+    Returns the fitted models and one metrics row per name (train rows, test
+    rows, accuracy, weighted F1).  The split is persisted once and shared.
+    """
+    spark = train.sparkSession
+    train, test = train.persist(), test.persist()
+    models, rows = {}, []
+    try:
+        for name, config in configs.items():
+            model = fit(train, config)
+            metrics = evaluate(score(model, test, [config.label_col]), config.label_col)
+            models[name] = model
+            rows.append((name, config.num_features, train.count(), metrics["rows"],
+                         metrics["accuracy"], metrics["weighted_f1"]))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return models, spark.createDataFrame(
+        rows, "name STRING, num_features INT, train_rows BIGINT, test_rows BIGINT, "
+              "accuracy DOUBLE, weighted_f1 DOUBLE")
+
+
 def classifier_of(model: PipelineModel):
     return model.stages[-1]
 
