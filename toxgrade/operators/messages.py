@@ -53,9 +53,10 @@ def payload_rows(numbered: DataFrame) -> DataFrame:
 
 def payload_quality(decoded: DataFrame) -> DataFrame:
     """Distinct records per outcome ('good' or the bad reason) and per payload defect."""
-    outcome = decoded.select(F.coalesce("reason", F.lit("good")).alias("category"))
-    defects = good_records(decoded).select(F.explode("defects").alias("category"))
-    return (outcome.unionByName(defects).groupBy("category")
+    # one pass over the records: each contributes its outcome and, when good, its defects
+    categories = F.concat(F.array(F.coalesce("reason", F.lit("good"))),
+                          F.coalesce("defects", F.array().cast("array<string>")))
+    return (decoded.select(F.explode(categories).alias("category")).groupBy("category")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
