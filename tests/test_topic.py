@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
-from toxgrade.functions.payload import decode_one, parse_request_body
+from toxgrade.functions.payload import decode_payloads, request_bodies
+from tests.brute import decode_one, parse_request_body
 from toxgrade.operators import snapshots
 from toxgrade.operators.sequence import (assign_sequence, cumulative_by_snapshot,
                                          explode_snapshots)
@@ -14,7 +15,7 @@ from toxgrade.plans import topic
 FLAG_NAMES = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
 
 
-def test_decode_cases():
+def test_reference_decoder_cases():
     ok = decode_one(b'{"comment_text": "hi \\u00e9", "toxic": 1, "severe_toxic": 0, "obscene": 0,'
                     b' "threat": 0, "insult": 0, "identity_hate": 0}')
     assert ok == (None, "hi é", 1, 0, 0, 0, 0, 0, [])
@@ -33,7 +34,7 @@ def test_decode_cases():
     assert decode_one(b'{"comment_text": 5}')[8] == ["text_not_string", "flag_absent"]
 
 
-def test_request_body_cases():
+def test_reference_body_cases():
     assert parse_request_body('{"text": "a", "x": 1}') == (True, "a", True, None, False)
     assert parse_request_body('{"text": 5}')[2] is False
     assert parse_request_body('{"comments": ["a", "b"]}')[3:] == (["a", "b"], True)
@@ -133,3 +134,58 @@ def test_snapshot_figures_with_small_step(spark):
 def test_delivery_reconciliation_lists_every_status(spark):
     out = {r.status: r.messages for r in topic.delivery_reconciliation(spark, data_dir("odd")).collect()}
     assert set(out) == {"present", "key_mismatch", "missing", "failed", "unreported"}
+
+
+def _decode_frame(spark, values):
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, value BINARY")
+    return decode_payloads(frame).select("i", F.struct("reason", "comment_text", *FLAG_NAMES,
+                                                       "defects").alias("d"))
+
+
+def _spark_decoded(df):
+    return {r.i: (r.d.reason, r.d.comment_text, *[r.d[f] for f in FLAG_NAMES],
+                  None if r.d.defects is None else sorted(r.d.defects)) for r in df.collect()}
+
+
+def _python_decoded(values):
+    out = {}
+    for i, v in enumerate(values):
+        d = decode_one(v)
+        out[i] = (*d[:8], None if d[8] is None else sorted(d[8]))
+    return out
+
+
+# made-up payloads covering every decoding rule
+AWKWARD = [b'{"comment_text": "a: NaN, \\"q\\" NaN", "toxic": NaN, "severe_toxic": 1.0, '
+           b'"obscene": "1", "threat": 1e0, "insult": 10000000000, "id": 3}',
+           b'{"comment_text": NaN}', b"NaN", b"[1]", b"{bad", b'{"comment_text": "cut',
+           b'{"comment_text": "\\ud83d\\ude00 \\u00e9", "toxic": 2.5, "obscene": -1}',
+           b'{"comment_text": null, "toxic": true, "threat": "x1", "insult": " 1"}',
+           b'  {"comment_text": 5, "toxic": 0}  ', b"\xff\xfe{}", None, b"", b"{}",
+           b'{"comment_text": "tab\\there\\r\\n", "toxic": -0.0, "obscene": 1E2}']
+
+
+def test_spark_decoder_matches_reference_on_awkward_payloads(spark):
+    assert _spark_decoded(_decode_frame(spark, AWKWARD)) == _python_decoded(AWKWARD)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_spark_decoder_matches_reference_on_topic(spark, scale):
+    values = [r["value"] for r in pq.read_table(f"{data_dir(scale)}/comment_messages.parquet",
+                                                columns=["value"]).to_pylist()]
+    assert _spark_decoded(_decode_frame(spark, values)) == _python_decoded(values)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spark_body_parser_matches_reference(spark, scale):
+    bodies = [r["body"] for r in pq.read_table(f"{data_dir(scale)}/score_requests.parquet",
+                                               columns=["body"]).to_pylist()]
+    bodies += ['{"text": "a", "x": NaN}', '{"comments": []}', '{"comments": ["a", null]}',
+               '{"comments": "a"}', '{"text": 5}', '{"text": "a"} trailing', "", "[]"]
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i INT, body STRING")
+    df = request_bodies(frame, "body", "b")
+    got = {r.i: (r.b.is_object, r.b.text, r.b.text_ok, r.b.comments, r.b.comments_ok)
+           for r in df.collect()}
+    want = {i: parse_request_body(b) for i, b in enumerate(bodies)}
+    want = {i: (w[0], w[1], w[2], w[3], w[4]) for i, w in want.items()}
+    assert got == want

@@ -1,25 +1,21 @@
-"""Message payload encoding (JVM expressions) and decoding (Arrow-batched helper).
+"""Message payload encoding and decoding, and request-body inspection, as JVM expressions.
 
 Encoding is a plain ``to_json`` with null fields kept.  Decoding has to tell
 apart things a typed JSON reader erases -- a flag written ``1`` versus
 ``1.0`` versus ``"1"``, a bare ``NaN`` token versus ``null``, an absent field
 versus a null one -- and it must report undecodable bytes instead of failing.
-That per-record inspection is a small vectorised pandas helper over Arrow
-batches; Spark still partitions, deduplicates and aggregates the records.
+It parses into a VARIANT (see ``json_text``) and reads each field's type, so
+the whole decode stays inside Spark's code-generated stages.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from toxgrade.functions.json_text import as_int, as_string, field, kind, with_parsed_object
 from toxgrade.schemas import FLAGS
 
 TEXT_FIELD = "comment_text"
@@ -27,18 +23,6 @@ PAYLOAD_FIELDS = (TEXT_FIELD, *FLAGS)
 
 BAD_REASONS = ("null_value", "not_utf8", "not_json_object")
 
-DECODED_TYPE = T.StructType(
-    [T.StructField("reason", T.StringType()), T.StructField(TEXT_FIELD, T.StringType())]
-    + [T.StructField(f, T.IntegerType()) for f in FLAGS]
-    + [T.StructField("defects", T.ArrayType(T.StringType()))])
-
-# Ship these helpers to Python workers by value, so executors need no install of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_INT_TEXT = re.compile(r"-?[0-9]+")
-_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
-
 def encode_payload(text_col: str = TEXT_FIELD, flags=FLAGS) -> Column:
     """UTF-8 JSON object of the text and flags, nulls written as JSON null."""
     body = F.to_json(F.struct(F.col(text_col).alias(TEXT_FIELD), *[F.col(f) for f in flags]),
@@ -46,142 +30,61 @@ def encode_payload(text_col: str = TEXT_FIELD, flags=FLAGS) -> Column:
     return F.encode(body, "UTF-8")
 
 
-class _NaN:
-    """Marker for a bare NaN token."""
-
-
-class _Fraction(str):
-    """A number written with a decimal point or an exponent, kept as its text."""
-
-
-_NAN = _NaN()
-
-
-def _constant(name: str):
-    if name == "NaN":
-        return _NAN
-    raise ValueError(f"non-finite number {name}")
-
-
-def _loads(text: str):
-    return json.loads(text, parse_constant=_constant, parse_float=_Fraction)
-
-
-def _utf8_safe(s: str) -> str:
-    try:
-        s.encode("utf-8")
-        return s
-    except UnicodeEncodeError:
-        return s.encode("utf-8", "replace").decode("utf-8")
-
-
-def _flag_value(v):
-    if isinstance(v, bool) or v is None or v is _NAN:
-        return None
-    if isinstance(v, int):
-        return v if _INT_MIN <= v <= _INT_MAX else None
-    if isinstance(v, _Fraction):
-        x = float(v)
-        if x != x or x in (float("inf"), float("-inf")) or not x.is_integer():
-            return None
-        i = int(x)
-        return i if _INT_MIN <= i <= _INT_MAX else None
-    if isinstance(v, str) and _INT_TEXT.fullmatch(v):
-        i = int(v)
-        return i if _INT_MIN <= i <= _INT_MAX else None
-    return None
-
-
-def decode_one(value: bytes | None) -> tuple:
-    """(reason, text, *flags, defects) of one message value."""
-    empty = (None,) * len(FLAGS)
-    if value is None:
-        return ("null_value", None, *empty, None)
-    try:
-        text = bytes(value).decode("utf-8")
-    except UnicodeDecodeError:
-        return ("not_utf8", None, *empty, None)
-    try:
-        obj = _loads(text)
-    except (ValueError, RecursionError):
-        return ("not_json_object", None, *empty, None)
-    if not isinstance(obj, dict):
-        return ("not_json_object", None, *empty, None)
-    defects = []
-    raw_text = obj.get(TEXT_FIELD)
-    if TEXT_FIELD not in obj:
-        defects.append("text_absent")
-    elif raw_text is None or raw_text is _NAN:
-        defects.append("text_null")
-    elif not isinstance(raw_text, str) or isinstance(raw_text, _Fraction):
-        defects.append("text_not_string")
-    comment = _utf8_safe(raw_text) if (isinstance(raw_text, str)
-                                       and not isinstance(raw_text, _Fraction)) else None
-    flags = []
-    absent = null = as_string = fraction = False
-    for f in FLAGS:
-        if f not in obj:
-            absent = True
-            flags.append(None)
-            continue
-        v = obj[f]
-        if v is None or v is _NAN:
-            null = True
-        elif isinstance(v, _Fraction):
-            fraction = True
-        elif isinstance(v, str):
-            as_string = True
-        flags.append(_flag_value(v))
-    for flag, name in ((absent, "flag_absent"), (null, "flag_null"),
-                       (as_string, "flag_as_string"), (fraction, "flag_with_fraction_syntax")):
-        if flag:
-            defects.append(name)
-    if any(k not in PAYLOAD_FIELDS for k in obj):
-        defects.append("extra_field")
-    return (None, comment, *flags, defects)
-
-
-@F.pandas_udf(DECODED_TYPE)
-def decode_payload(values: pd.Series) -> pd.DataFrame:
-    """Decode a batch of message values; bad ones carry a reason instead of fields."""
-    rows = [decode_one(v) for v in values]
-    names = ["reason", TEXT_FIELD, *FLAGS, "defects"]
-    out = pd.DataFrame(rows, columns=names) if rows else pd.DataFrame(columns=names)
-    for f in FLAGS:
-        out[f] = pd.array(out[f].tolist(), dtype="Int32")
-    return out
-
-
-REQUEST_TYPE = T.StructType([
-    T.StructField("is_object", T.BooleanType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("text_ok", T.BooleanType()),
-    T.StructField("comments", T.ArrayType(T.StringType())),
-    T.StructField("comments_ok", T.BooleanType()),
-])
-
-
-def parse_request_body(body: str | None) -> tuple:
-    """(is_object, text, text_ok, comments, comments_ok) of one request body."""
-    if body is None:
-        return (False, None, False, None, False)
-    try:
-        obj = json.loads(body)
-    except (ValueError, RecursionError):
-        return (False, None, False, None, False)
-    if not isinstance(obj, dict):
-        return (False, None, False, None, False)
-    text = obj.get("text")
-    text_ok = isinstance(text, str)
-    comments = obj.get("comments")
-    comments_ok = isinstance(comments, list) and all(isinstance(c, str) for c in comments)
-    return (True, _utf8_safe(text) if text_ok else None, text_ok,
-            [_utf8_safe(c) for c in comments] if comments_ok else None, comments_ok)
-
-
-@F.pandas_udf(REQUEST_TYPE)
-def request_body(bodies: pd.Series) -> pd.DataFrame:
-    """Parse a batch of scoring-request bodies, keeping what the endpoints validate."""
-    names = ["is_object", "text", "text_ok", "comments", "comments_ok"]
-    rows = [parse_request_body(b) for b in bodies]
-    return pd.DataFrame(rows, columns=names) if rows else pd.DataFrame(columns=names)
+def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add reason (null when good), the text, six flags and defects for a message value column.
+
+    Bad: a null value ('null_value'), bytes that are not UTF-8 ('not_utf8'),
+    or text that is not one JSON object ('not_json_object'; a bare NaN token
+    is allowed and means null).  The text is the JSON string value, else
+    null; a flag is an integer-valued number or a string holding an integer,
+    else null.  Defects list what is odd about a good payload.
+    """
+    names = list(df.columns)
+    text = df.withColumn("_p_text", F.col(value_col).cast("string"))
+    parsed = with_parsed_object(text, "_p_text", "_p_obj", "_p_keys")
+    fields = parsed.select("*", *[field(F.col("_p_obj"), f).alias(f"_p_v_{f}") for f in PAYLOAD_FIELDS])
+    kinds = fields.select("*", *[kind(F.col(f"_p_v_{f}")).alias(f"_p_k_{f}") for f in PAYLOAD_FIELDS])
+    value = F.col(value_col)
+    reason = (F.when(value.isNull(), F.lit("null_value"))
+              .when(~F.is_valid_utf8("_p_text"), F.lit("not_utf8"))
+              .when(F.col("_p_obj").isNull(), F.lit("not_json_object")))
+    k = lambda f: F.col(f"_p_k_{f}")
+    any_kind = lambda wanted: reduce(lambda a, b: a | b, [k(f) == wanted for f in FLAGS])
+    defects = F.array(
+        F.when(k(TEXT_FIELD) == "absent", F.lit("text_absent")),
+        F.when(k(TEXT_FIELD) == "null", F.lit("text_null")),
+        F.when(k(TEXT_FIELD).isin("integer", "fraction", "other"), F.lit("text_not_string")),
+        F.when(any_kind("absent"), F.lit("flag_absent")),
+        F.when(any_kind("null"), F.lit("flag_null")),
+        F.when(any_kind("string"), F.lit("flag_as_string")),
+        F.when(any_kind("fraction"), F.lit("flag_with_fraction_syntax")),
+        F.when(F.exists("_p_keys", lambda key: ~key.isin(*PAYLOAD_FIELDS)), F.lit("extra_field")))
+    staged = kinds.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    return staged.select(
+        *names, "reason",
+        F.when(good, as_string(F.col(f"_p_v_{TEXT_FIELD}"), k(TEXT_FIELD))).alias(TEXT_FIELD),
+        *[F.when(good, as_int(F.col(f"_p_v_{f}"), k(f))).alias(f) for f in FLAGS],
+        F.when(good, F.filter(defects, lambda d: d.isNotNull())).alias("defects"))
+
+
+def request_bodies(df: DataFrame, body_col: str = "body", out_col: str = "_b") -> DataFrame:
+    """Add a struct of what the scoring endpoints validate in a request body:
+    is_object, text (when a string), text_ok, comments (when a list of strings), comments_ok.
+    Extra fields are ignored."""
+    names = list(df.columns)
+    parsed = with_parsed_object(df, body_col, "_r_obj")
+    fields = parsed.select("*", field(F.col("_r_obj"), "text").alias("_r_text"),
+                           field(F.col("_r_obj"), "comments").alias("_r_comments"),
+                           F.try_variant_get("_r_obj", "$.comments", "array<variant>").alias("_r_elems"))
+    kinds = fields.select("*", kind(F.col("_r_text")).alias("_r_text_kind"),
+                          (F.coalesce(F.schema_of_variant("_r_comments").startswith("ARRAY"), F.lit(False))
+                           & F.coalesce(F.forall("_r_elems", lambda x: kind(x) == "string"), F.lit(False)))
+                          .alias("_r_comments_ok"))
+    return kinds.select(*names, F.struct(
+        F.col("_r_obj").isNotNull().alias("is_object"),
+        as_string(F.col("_r_text"), F.col("_r_text_kind")).alias("text"),
+        (F.col("_r_text_kind") == "string").alias("text_ok"),
+        F.when(F.col("_r_comments_ok"), F.try_variant_get("_r_obj", "$.comments", "array<string>"))
+        .alias("comments"),
+        F.col("_r_comments_ok").alias("comments_ok")).alias(out_col))

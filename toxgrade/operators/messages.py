@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toxgrade.functions.payload import decode_payload
+from toxgrade.functions.payload import decode_payloads
 from toxgrade.operators.sequence import assign_sequence
 from toxgrade.schemas import FLAGS
 
@@ -24,8 +24,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``reason`` (null for good records), the decoded fields and payload defects."""
-    d = records.withColumn("_d", decode_payload(F.col("value")))
-    return d.select(*records.columns, "_d.*")
+    return decode_payloads(records, "value")
 
 
 def good_records(decoded: DataFrame) -> DataFrame:
