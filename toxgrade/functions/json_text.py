@@ -21,12 +21,15 @@ STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def nan_as_null(text: Column) -> Column:
-    """``text`` with every bare NaN token outside string literals replaced by null."""
+    """``text`` with every bare NaN token outside string literals replaced by null.
+
+    Texts without the letters NaN (nearly all) skip the rewrite altogether.
+    """
     segments = F.transform(F.split(text, STRING_LITERAL, -1),
                            lambda s: F.regexp_replace(s, r"\bNaN\b", "null"))
     literals = F.regexp_extract_all(text, F.lit(STRING_LITERAL), 0)
     pieces = F.zip_with(segments, literals, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))
-    return F.array_join(F.flatten(pieces), "")
+    return F.when(text.contains("NaN"), F.array_join(F.flatten(pieces), "")).otherwise(text)
 
 
 def with_parsed_object(df: DataFrame, text_col: str, out_col: str, keys_col: str | None = None) -> DataFrame:
@@ -34,7 +37,7 @@ def with_parsed_object(df: DataFrame, text_col: str, out_col: str, keys_col: str
     space allowed, bare NaN meaning null), else null; optionally its keys in ``keys_col``."""
     fixed = df.withColumn("_json_fixed", nan_as_null(F.col(text_col)))
     parsed = fixed.withColumn("_json_v", F.try_parse_json("_json_fixed")).withColumn(
-        "_json_stripped", F.regexp_replace("_json_fixed", r"^[ \t\n\r]+|[ \t\n\r]+$", ""))
+        "_json_stripped", F.trim("_json_fixed", F.lit(" \t\n\r")))
     one_object = (F.col("_json_stripped").startswith("{") & F.col("_json_stripped").endswith("}")
                   & F.schema_of_variant("_json_v").startswith("OBJECT"))
     out = parsed.withColumn(out_col, F.when(one_object, F.col("_json_v")))
