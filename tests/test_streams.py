@@ -97,3 +97,13 @@ def test_one_model_per_snapshot_across_restart(spark):
     again = streams.retrain_store(spark, store, config)
     assert again.count() == 4
     assert retrain.read_runs(spark, f"{store.root}/runs").where(F.col("card_text").contains("F1 Score")).count() == 4
+
+
+def test_bounded_dedupe_drops_copies_inside_the_window(spark):
+    recs = _ten_records()
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    _write_files(topic_dir, [recs[:6], recs[3:], recs[:4]])
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    numbered, k = streams.consume_topic(spark, topic_dir, store, 3, max_files_per_trigger=1,
+                                        dedupe_within="1 hour")
+    assert numbered.count() == 10 and k == 3

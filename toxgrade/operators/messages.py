@@ -86,21 +86,29 @@ RECONCILIATION_STATUSES = ("present", "key_mismatch", "missing", "failed", "unre
 
 
 def delivery_reconciliation(reports: DataFrame, messages: DataFrame) -> DataFrame:
-    """Match delivery reports with topic records; count each status (all five listed)."""
+    """Match delivery reports with topic records; count each status (all five listed).
+
+    Successful reports are first counted per (record, reported key), so a
+    record reported many times is one row on its side of the full outer join
+    and no join key can pile up in one task; the counts are summed afterwards.
+    """
     spark = reports.sparkSession
     ok = (reports.where(F.col("error").isNull())
-          .select(*RECORD_KEY, F.col("key").alias("report_key"), F.lit(1).alias("_reported")))
-    failed = reports.where(F.col("error").isNotNull()).select(F.lit("failed").alias("status"))
+          .groupBy(*RECORD_KEY, F.col("key").alias("report_key"))
+          .agg(F.count(F.lit(1)).alias("_reports")))
+    failed = (reports.where(F.col("error").isNotNull())
+              .agg(F.count(F.lit(1)).alias("messages"))
+              .select(F.lit("failed").alias("status"), "messages"))
     records = distinct_records(messages).select(
         *RECORD_KEY, F.col("key").cast("string").alias("record_key"), F.lit(1).alias("_present"))
     matched = ok.join(records, RECORD_KEY, "full")
-    status = (F.when(F.col("_reported").isNull(), F.lit("unreported"))
+    status = (F.when(F.col("_reports").isNull(), F.lit("unreported"))
               .when(F.col("_present").isNull(), F.lit("missing"))
               .when(F.col("report_key").eqNullSafe(F.col("record_key")), F.lit("present"))
               .otherwise(F.lit("key_mismatch")))
-    # a record named by several successful reports is 'unreported' by none of them
-    statuses = matched.select(status.alias("status")).unionByName(failed)
-    counts = statuses.groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
+    weight = F.coalesce(F.col("_reports"), F.lit(1))
+    counts = (matched.groupBy(status.alias("status")).agg(F.sum(weight).alias("messages"))
+              .unionByName(failed))
     names = spark.createDataFrame([(s,) for s in RECONCILIATION_STATUSES], "status STRING")
     return (names.join(counts, "status", "left")
             .select("status", F.coalesce("messages", F.lit(0)).cast("long").alias("messages")))
