@@ -17,6 +17,10 @@ SCHEMA = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.s
                     ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
 
 
+SCHEMA_DDL = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+              "timestamp TIMESTAMP, timestampType INT")
+
+
 def _record(offset, text, toxic=0, partition=0):
     payload = {"comment_text": text, **{f: 0 for f in FLAGS}}
     payload["toxic"] = toxic
@@ -107,3 +111,14 @@ def test_bounded_dedupe_drops_copies_inside_the_window(spark):
     numbered, k = streams.consume_topic(spark, topic_dir, store, 3, max_files_per_trigger=1,
                                         dedupe_within="1 hour")
     assert numbered.count() == 10 and k == 3
+
+
+def test_snapshots_published_while_streaming(spark):
+    recs = _ten_records()
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    _write_files(topic_dir, [recs[:2], recs[2:4], recs[4:10]])
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    stream = spark.readStream.schema(SCHEMA_DDL).option("maxFilesPerTrigger", "1").parquet(topic_dir)
+    consume.start_consumer(stream, store, cut_step=3).awaitTermination()
+    manifests = consume.read_manifests(spark, store).orderBy("batch_number").collect()
+    assert [(m.batch_number, m.rows) for m in manifests] == [(1, 3), (2, 6), (3, 9)]
