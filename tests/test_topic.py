@@ -189,3 +189,20 @@ def test_spark_body_parser_matches_reference(spark, scale):
     want = {i: parse_request_body(b) for i, b in enumerate(bodies)}
     want = {i: (w[0], w[1], w[2], w[3], w[4]) for i, w in want.items()}
     assert got == want
+
+
+def test_arrival_time_keeps_partition_order(spark):
+    import datetime as dt
+    base = dt.datetime(2024, 11, 1)
+    # made-up records: offset 2 of partition 0 has a clock hours behind its predecessors
+    rows = [("comment", 0, 0, base), ("comment", 0, 1, base + dt.timedelta(minutes=5)),
+            ("comment", 0, 2, base - dt.timedelta(hours=3)), ("comment", 0, 3, base + dt.timedelta(minutes=6)),
+            ("comment", 1, 0, base + dt.timedelta(minutes=1))]
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    out = {(r.partition, r.offset): r.arrival for r in snapshots.with_arrival_time(df, block=2).collect()}
+    assert out[(0, 2)] == base + dt.timedelta(minutes=5)
+    assert out[(0, 3)] == base + dt.timedelta(minutes=6)
+    order = [(r.partition, r.offset) for r in
+             assign_sequence(snapshots.with_arrival_time(df, block=2), snapshots.ARRIVAL_ORDER)
+             .orderBy("seq").collect()]
+    assert order == [(0, 0), (1, 0), (0, 1), (0, 2), (0, 3)]

@@ -8,7 +8,7 @@ snapshot's rows expand them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxgrade.functions.labels import rule_prediction, split_side, toxicity_level
@@ -109,5 +109,30 @@ def snapshot_idf(numbered: DataFrame, step: int, snapshots: int, num_features: i
                          F.log((F.col("m") + 1) / (F.col("doc_freq") + 1)).alias("idf"))
 
 
-# Arrival order on a live multi-partition topic: producer time, then position.
-ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
+ARRIVAL_BLOCK = 1 << 16
+
+
+def with_arrival_time(records: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
+    """Add ``arrival``: when a consumer can have seen the record -- the latest producer time
+    of it and every earlier offset of its partition (a partition is read in offset order, so a
+    record whose clock runs behind still arrives after its predecessors).
+
+    The running maximum is taken per block of offsets: block maxima get a prefix maximum
+    per partition (one small row per block), and only rows inside one block share a window.
+    """
+    blk = F.floor(F.col("offset") / block).cast("long")
+    tagged = records.withColumn("_blk", blk)
+    maxima = tagged.groupBy("topic", "partition", "_blk").agg(F.max("timestamp").alias("_m"))
+    before = Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = maxima.select("topic", "partition", "_blk", F.max("_m").over(before).alias("_p"))
+    inside = Window.partitionBy("topic", "partition", "_blk").orderBy("offset").rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = tagged.withColumn("_r", F.max("timestamp").over(inside))
+    joined = running.join(prefix, ["topic", "partition", "_blk"], "left")
+    arrival = F.when(F.col("_p").isNull(), F.col("_r")).otherwise(F.greatest("_r", "_p"))
+    return joined.withColumn("arrival", arrival).drop("_blk", "_r", "_p")
+
+
+# Arrival order on a live multi-partition topic: arrival time, then position.
+ARRIVAL_ORDER = ["arrival", "partition", "offset"]
