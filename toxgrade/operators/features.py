@@ -59,8 +59,8 @@ def vector_entries(df: DataFrame, vector_col: str, keep: list[str],
 def term_frequencies(df: DataFrame, keep: list[str], num_features: int = DEFAULT_BUCKETS,
                      text_col: str = TEXT_COL) -> DataFrame:
     """(keep..., bucket, tf): filtered tokens counted per hash bucket."""
-    hashed = token_columns(df.select(*keep, text_col) if text_col not in keep else df.select(*keep),
-                           text_col, num_features=num_features)
+    columns = keep if text_col in keep else [*keep, text_col]
+    hashed = token_columns(df.select(*columns), text_col, num_features=num_features)
     return vector_entries(hashed, RAW_FEATURES_COL, keep, "bucket", "tf").withColumn(
         "tf", F.col("tf").cast("long"))
 
