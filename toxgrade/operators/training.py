@@ -83,11 +83,11 @@ def _spread(df: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> PipelineModel:
     """Fit the pipeline on rows with a label; a null label is an error, so drop them first."""
-    rows = _spread(train.select(config.text_col, F.col(config.label_col).cast("double")))
-    if not rows.where(F.col(config.label_col).isNull()).isEmpty():
-        raise ValueError("training rows hold a null label; drop them before fitting")
-    rows = rows.persist()
+    rows = _spread(train.select(config.text_col, F.col(config.label_col).cast("double"))).persist()
     try:
+        # this pass also fills the cache that the IDF and regression passes then read
+        if rows.where(F.col(config.label_col).isNull()).count() > 0:
+            raise ValueError("training rows hold a null label; drop them before fitting")
         return build_pipeline(config).fit(rows)
     finally:
         rows.unpersist()
