@@ -152,3 +152,15 @@ def loadable_versions(listing: DataFrame) -> DataFrame:
     catalog = model_catalog(listing)
     ok = load_check(listing, catalog).where("loadable").select("version")
     return catalog.join(ok, "version").select("version", "path", "timestamp")
+
+
+def loadable_version_table(listing: DataFrame) -> DataFrame:
+    """``loadable_versions`` resolved once into a small local table.
+
+    One row per saved model, so it is brought to the driver and handed back
+    as a literal table: jobs that broadcast it against large inputs then do
+    not re-plan the catalogue and load checks inside their own plans.
+    """
+    spark = listing.sparkSession
+    rows = [tuple(r) for r in loadable_versions(listing).collect()]
+    return spark.createDataFrame(rows, "version STRING, path STRING, timestamp STRING")
