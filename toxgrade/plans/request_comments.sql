@@ -75,5 +75,5 @@ WITH cat AS (
   FROM status WHERE status = 'ok'
 )
 SELECT request_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS position, version,
-       unnest(t) AS comment_text, received_at
+       unnest(t) AS comment_text, timezone('UTC', received_at) AS received_at
 FROM texts
