@@ -122,3 +122,26 @@ def test_snapshots_published_while_streaming(spark):
     consume.start_consumer(stream, store, cut_step=3).awaitTermination()
     manifests = consume.read_manifests(spark, store).orderBy("batch_number").collect()
     assert [(m.batch_number, m.rows) for m in manifests] == [(1, 3), (2, 6), (3, 9)]
+
+
+def test_late_partition_renumbers_into_a_new_generation(spark):
+    # partition 1 is consumed first, partition 0 arrives later and sorts before it
+    late = [_record(i, f"first partition {i}", partition=0) for i in range(4)]
+    early = [_record(i, f"second partition {i}", partition=1) for i in range(5)]
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    _write_files(topic_dir, [early])
+    streams.consume_topic(spark, topic_dir, store, 2)
+    pq.write_table(pa.Table.from_pylist(late, schema=SCHEMA), f"{topic_dir}/late.parquet")
+    numbered, k = streams.consume_topic(spark, topic_dir, store, 2)
+    order = [(r.partition, r.offset) for r in numbered.orderBy("seq").collect()]
+    assert order == [(0, i) for i in range(4)] + [(1, i) for i in range(5)]
+    assert sorted(r.seq for r in numbered.collect()) == list(range(9)) and k == 4
+    state = consume._read_state(spark, store)
+    assert state["gen"] == 1 and state["rows"] == 9
+    # appending in order afterwards extends the same generation
+    pq.write_table(pa.Table.from_pylist([_record(5, "later", partition=1)], schema=SCHEMA),
+                   f"{topic_dir}/later.parquet")
+    numbered, k = streams.consume_topic(spark, topic_dir, store, 2)
+    assert consume._read_state(spark, store)["gen"] == 1
+    assert [(r.seq, r.partition, r.offset) for r in numbered.orderBy("seq").collect()][-1] == (9, 1, 5)
