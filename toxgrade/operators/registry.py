@@ -45,6 +45,14 @@ def model_catalog(listing: DataFrame, root: str = "models", prefix: str = MODEL_
         F.try_to_timestamp("timestamp", F.lit("yyyyMMdd_HHmmss")).alias("saved_at"))
 
 
+def catalog_table(listing: DataFrame, root: str = "models", prefix: str = MODEL_PREFIX) -> DataFrame:
+    """``model_catalog`` resolved once into a small local table (one row per saved model), so
+    the card, load-check and settings jobs that join against it do not re-plan it each time."""
+    spark = listing.sparkSession
+    rows = [tuple(r) for r in model_catalog(listing, root, prefix).collect()]
+    return spark.createDataFrame(rows, "version STRING, path STRING, timestamp STRING, saved_at TIMESTAMP")
+
+
 def _files_of_catalog(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Listing rows inside catalogued directories, with the path relative to the directory."""
     parts = F.split(F.col("path"), "/")
@@ -137,7 +145,7 @@ def settings(listing: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def versions_overview(listing: DataFrame) -> DataFrame:
     """Catalogue joined with load status, card metrics and settings, every version listed."""
-    catalog = model_catalog(listing)
+    catalog = catalog_table(listing)
     checks = load_check(listing, catalog).select("version", "loadable")
     cards = model_cards(listing, catalog).select("version", "accuracy", "f1", "training_approach")
     conf = settings(listing, catalog).select("version", "num_features", "family")
@@ -149,7 +157,7 @@ def versions_overview(listing: DataFrame) -> DataFrame:
 
 def loadable_versions(listing: DataFrame) -> DataFrame:
     """(version, path, timestamp) of catalogued versions whose pipeline is complete."""
-    catalog = model_catalog(listing)
+    catalog = catalog_table(listing)
     ok = load_check(listing, catalog).where("loadable").select("version")
     return catalog.join(ok, "version").select("version", "path", "timestamp")
 
