@@ -53,3 +53,19 @@ def test_conversation_scores(spark):
     assert all(len(v) == 1 for v in by_text.values())
     _softmax_rows([type("R", (), {"probability": r.probability_scores, "prediction": r.toxicity_score})
                    for r in rows])
+
+
+def test_saved_model_is_catalogued_and_scores_conversations(spark, tmp_path):
+    from toxgrade.operators import registry
+    from toxgrade.sources.model_store import list_model_store
+    folder = data_dir("sf0.01")
+    root = str(tmp_path / "store")
+    out = training.model_save_reload(spark, folder, models_dir=f"{root}/models").collect()
+    assert all(r.prediction_before == r.prediction_after and r.max_probability_difference == 0
+               for r in out)
+    catalog = registry.model_catalog(list_model_store(spark, root)).collect()
+    assert [c.version for c in catalog] == ["v1.0"]
+    assert registry.load_check(list_model_store(spark, root),
+                               registry.catalog_table(list_model_store(spark, root))).first().loadable
+    scored = training.score_conversations(spark, folder, store_root=root, version="v1.0")
+    assert scored.count() == spark.read.parquet(f"{folder}/conversations.parquet").count()

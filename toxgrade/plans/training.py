@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from toxgrade.functions.labels import split_side, toxicity_level
 from toxgrade.operators import cards, evaluate, prepare, training
-from toxgrade.operators.scoring import score_texts
+from toxgrade.operators.scoring import score_texts, score_with_version
 from toxgrade.session import new_work_dir
+from toxgrade.sources.model_store import list_model_store
 from toxgrade.sources.tables import read_table
 
 CORPUS = "comment_corpus"
@@ -110,11 +111,17 @@ def model_save_reload(spark: SparkSession, data_dir: str, models_dir: str | None
                                            diff.alias("max_probability_difference"))
 
 
-def score_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation turn scored by a model trained on the labelled corpus."""
-    model = fit_on_train(spark, data_dir)
+def score_conversations(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                        version: str | None = None) -> DataFrame:
+    """Every conversation turn scored by a model trained on the labelled corpus, or by a named
+    loadable version of the store at ``store_root``."""
     turns = read_table(spark, data_dir, CONVERSATIONS).select(
         "conv_id", "turn", "role", F.col("text").alias("comment_text"))
-    scored = score_texts(turns, model, "", "", ["conv_id", "turn", "role"])
+    keep = ["conv_id", "turn", "role"]
+    if version is not None:
+        listing = list_model_store(spark, store_root)
+        scored = score_with_version(turns, listing, store_root, version, keep)
+    else:
+        scored = score_texts(turns, fit_on_train(spark, data_dir), "", "", keep)
     return scored.select("conv_id", "turn", "role", "toxicity_score", "probability_scores")
 
