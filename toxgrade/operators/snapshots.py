@@ -78,6 +78,19 @@ def label_counts(numbered: DataFrame, step: int, snapshots: int) -> DataFrame:
                       (F.col("rows") / (F.col("batch_number") * F.lit(float(step)))).alias("share"))
 
 
+def split_label_counts(numbered: DataFrame, step: int, snapshots: int) -> DataFrame:
+    """Rows per (side, toxicity level) in every snapshot, with the share of that side, so each
+    retraining run can be checked to see every class on both sides of its split."""
+    blocks = (numbered.where(F.col("seq") < snapshots * step)
+              .groupBy(block_of("seq", step).alias("block"), split_side(F.col("seq")).alias("side"),
+                       toxicity_level().alias(LABEL))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    cum = cumulative_by_snapshot(blocks, ["side", LABEL], ["rows"], snapshots)
+    per_side = Window.partitionBy("batch_number", "side")
+    return cum.select(F.col("batch_number").cast("int"), "side", LABEL, F.col("rows").cast("long"),
+                      (F.col("rows") / F.sum("rows").over(per_side)).alias("share"))
+
+
 def rule_metrics(numbered: DataFrame, step: int, snapshots: int) -> DataFrame:
     """Accuracy and weighted F1 of the rule stand-in on each snapshot's labelled test rows."""
     test = (numbered.where((F.col("seq") < snapshots * step) & (split_side(F.col("seq")) == "test"))
