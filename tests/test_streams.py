@@ -1,6 +1,7 @@
 """Streams equal their batch results however the input is cut, after a restart and a replay."""
 
 import json
+import os
 import tempfile
 
 import pyarrow as pa
@@ -145,3 +146,21 @@ def test_late_partition_renumbers_into_a_new_generation(spark):
     numbered, k = streams.consume_topic(spark, topic_dir, store, 2)
     assert consume._read_state(spark, store)["gen"] == 1
     assert [(r.seq, r.partition, r.offset) for r in numbered.orderBy("seq").collect()][-1] == (9, 1, 5)
+
+
+def test_retry_after_a_lost_run_row_reuses_the_saved_model(spark):
+    # made-up labelled comments
+    recs = [_record(i, ("awful idiot" if i % 3 == 0 else "kind words") + f" {i}", toxic=int(i % 3 == 0))
+            for i in range(20)]
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    _write_files(topic_dir, [recs])
+    streams.consume_topic(spark, topic_dir, store, 10)
+    config = ModelConfig(num_features=64, max_iter=3)
+    manifest = f"{store.manifests}/snapshot_{1:09d}.json"
+    first = retrain.train_snapshot_model(spark, manifest, f"{store.root}/models", f"{store.root}/lost", config)
+    # the run row went to a table that is then lost; the retry must not train again
+    again = retrain.train_snapshot_model(spark, manifest, f"{store.root}/models", f"{store.root}/runs", config)
+    assert again["model_path"] == first["model_path"]
+    saved = [d for d in os.listdir(f"{store.root}/models") if d.startswith("Logistic_Regression_")]
+    assert len(saved) == 1

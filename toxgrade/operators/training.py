@@ -8,7 +8,9 @@ IDF and logistic regression.  Feature vectors stay sparse throughout.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+import uuid
 from dataclasses import dataclass, replace
 
 import pandas as pd
@@ -23,7 +25,8 @@ from toxgrade.functions.text import (CLEAN_COL, FEATURES_COL, FILTERED_COL, RAW_
                                      TEXT_COL, WORDS_COL, hashing_stage, normalizer_stage,
                                      stop_words_stage, tokenizer_stage)
 from toxgrade.operators.evaluate import evaluate
-from toxgrade.session import default_parallelism, path_exists
+from toxgrade.session import (default_parallelism, list_dir, path_exists, read_text_file, rename,
+                              write_text_file)
 
 log = logging.getLogger(__name__)
 
@@ -161,16 +164,37 @@ def model_dir_name(name: str, at: dt.datetime) -> str:
 
 
 def save_model(model: PipelineModel, models_dir: str, name: str = MODEL_NAME,
-               at: dt.datetime | None = None) -> tuple[str, dt.datetime]:
+               at: dt.datetime | None = None, marker: dict | None = None) -> tuple[str, dt.datetime]:
     """Save under ``<models_dir>/<name>_<YYYYMMDD_HHMMSS>`` (UTC) and never overwrite:
-    a taken name moves on to the next free second.  Returns (path, save time)."""
+    a taken name moves on to the next free second.  Returns (path, save time).
+
+    The model is written under ``<models_dir>/_incomplete/`` first, with ``marker`` (if given)
+    as ``run.json``, and then moved into place in one rename, so a crash never leaves a
+    half-written model where catalogues look.
+    """
     spark = SparkSession.getActiveSession()
     when = (at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0, tzinfo=None)
     while path_exists(spark, f"{models_dir}/{model_dir_name(name, when)}"):
         when += dt.timedelta(seconds=1)
-    path = f"{models_dir}/{model_dir_name(name, when)}"
-    model.write().save(path)
-    return path, when
+    final = f"{models_dir}/{model_dir_name(name, when)}"
+    staging = f"{models_dir}/_incomplete/{model_dir_name(name, when)}-{uuid.uuid4().hex[:8]}"
+    model.write().save(staging)
+    if marker is not None:
+        write_text_file(spark, f"{staging}/run.json", json.dumps(marker))
+    rename(spark, staging, final)
+    return final, when
+
+
+def find_saved_run(spark: SparkSession, models_dir: str, marker: dict) -> tuple[str, dt.datetime] | None:
+    """A model already saved with exactly this ``marker`` (see ``save_model``), if any."""
+    for entry in list_dir(spark, models_dir):
+        path = f"{models_dir}/{entry}"
+        if entry.startswith("_") or not path_exists(spark, f"{path}/run.json"):
+            continue
+        if json.loads(read_text_file(spark, f"{path}/run.json")) == marker:
+            stamp = entry.rsplit("_", 2)
+            return path, dt.datetime.strptime(f"{stamp[-2]}_{stamp[-1]}", "%Y%m%d_%H%M%S")
+    return None
 
 
 _LOADED: dict[str, PipelineModel] = {}

@@ -127,3 +127,15 @@ def default_parallelism(spark: SparkSession) -> int:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _hadoop_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder into place in one file-system operation (atomic on HDFS-like stores)."""
+    fs, src = _hadoop_path(spark, source)
+    _, dst = _hadoop_path(spark, target)
+    if fs.exists(dst):
+        # never overwrite, and never nest the source inside an existing folder
+        raise FileExistsError(target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
