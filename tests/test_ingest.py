@@ -78,3 +78,18 @@ def test_approx_undersample_law(spark, scale):
         if c == m:
             assert kept[level] == m
     assert Counter(r.toxicity_level for r in exact.collect()) == {lv: m for lv in counts}
+
+
+def test_corpus_check_can_stop_publishing(spark, tmp_path):
+    # made-up corpus rows: a repeated id whose copies differ, and a flag out of range
+    rows = [("a", "hello", 0, 0, 0, 0, 0, 0), ("a", "hello!", 0, 0, 0, 0, 0, 0),
+            ("b", "   ", 2, 0, 0, 0, 0, 0)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'STRING' if c in ('id', 'comment_text') else 'INT'}"
+                                               for c in COLS))
+    with pytest.raises(ValueError):
+        ingest.publish(df, str(tmp_path / "topic"), check="fail")
+    from toxgrade.operators import prepare
+    found = {(r.id, r.problem): r.copies for r in prepare.check_corpus(df, "warn").collect()}
+    assert found == {("a", "id_repeated"): 2, ("a", "copies_differ"): 2,
+                     ("b", "text_blank"): 1, ("b", "flag_out_of_range"): 1}
+    assert ingest.publish(df, str(tmp_path / "topic2"), check="warn").count() == 3
