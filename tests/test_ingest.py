@@ -93,3 +93,32 @@ def test_corpus_check_can_stop_publishing(spark, tmp_path):
     assert found == {("a", "id_repeated"): 2, ("a", "copies_differ"): 2,
                      ("b", "text_blank"): 1, ("b", "flag_out_of_range"): 1}
     assert ingest.publish(df, str(tmp_path / "topic2"), check="warn").count() == 3
+
+
+def _brute_undersample(rows, seed=7):
+    """Keep, per level, the m rows with the smallest md5('<seed>:' || id)."""
+    import hashlib
+    by_level = {}
+    for rid, level in rows:
+        by_level.setdefault(level, []).append(rid)
+    m = min(len(v) for v in by_level.values())
+    digest = lambda rid: hashlib.md5(f"{seed}:{rid}".encode("utf-8")).hexdigest()
+    return Counter((rid, level) for level, ids in by_level.items()
+                   for rid in sorted(ids, key=digest)[:m])
+
+
+def test_undersample_with_a_heavily_repeated_id(spark):
+    from toxgrade.operators import prepare
+    # one id repeated far beyond the rarest level's size, so its bin straddles the cut
+    rows = ([("hot", 0.0)] * 300 + [(f"a{i}", 0.0) for i in range(40)]
+            + [(f"b{i}", 1.0) for i in range(25)] + [("hot", 2.0)] * 30 + [("c1", 2.0)] * 3)
+    df = spark.createDataFrame(rows, "id STRING, toxicity_level DOUBLE").repartition(5)
+    got = Counter(tuple(r) for r in prepare.undersample(df).select("id", "toxicity_level").collect())
+    assert got == _brute_undersample(rows)
+
+
+def test_repeat_rows_spreads_large_counts_in_chunks(spark):
+    from toxgrade.operators import prepare
+    df = spark.createDataFrame([("x", 0), ("y", 1), ("z", 7), ("w", 23)], "id STRING, n INT")
+    got = Counter(r.id for r in prepare.repeat_rows(df, "n", chunk=5).collect())
+    assert got == {"y": 1, "z": 7, "w": 23}

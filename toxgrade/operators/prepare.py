@@ -72,7 +72,10 @@ def undersample(rows: DataFrame, key: str = "id", label_col: str = LABEL,
     task: rows are binned by the first four hex digits of their hash, bin
     sizes are counted (at most 65,536 bins per level), whole bins below each
     level's cut are kept, and only the single bin that straddles the cut is
-    ranked row by row.  Rows tied on the hash are identical copies.
+    ranked.  Rows tied on the hash are identical copies of one id, so that bin
+    is ranked by distinct hash with its copies counted map-side, and the kept
+    copies are made again in chunks: a heavily repeated id never lands whole
+    in one task.
     """
     counts = counts if counts is not None else level_counts(rows, label_col)
     if not counts:
@@ -88,11 +91,34 @@ def undersample(rows: DataFrame, key: str = "id", label_col: str = LABEL,
     tagged = hashed.join(bins.select(label_col, "_bin", "_n", "_need"), [label_col, "_bin"])
     whole = tagged.where(F.col("_n") <= F.col("_need"))
     straddling = tagged.where(F.col("_n") > F.col("_need"))
-    rank = Window.partitionBy(label_col, "_bin").orderBy("_h")
-    cut = straddling.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_need"))
+    copies = straddling.groupBy(label_col, "_bin", "_need", "_h", key).agg(
+        F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(label_col, "_bin").orderBy("_h").rowsBetween(
+        Window.unboundedPreceding, -1)
+    taken = (copies.withColumn("_prior", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+             .withColumn("_take", F.least(F.col("_c"), F.col("_need") - F.col("_prior")))
+             .where(F.col("_take") > 0))
+    cut = repeat_rows(taken.select(key, label_col, "_take"), "_take")
     return whole.select(key, label_col).unionByName(cut.select(key, label_col))
 
 
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFrame:
+    """Each row ``count_col`` times (the column is dropped).
+
+    A count is cut into chunks of at most ``chunk`` rows, and the chunks are
+    spread over the cluster before they are expanded, so one large count is
+    generated by many tasks.
+    """
+    n = F.col(count_col).cast("long")
+    last_chunk = F.floor((n - 1) / F.lit(chunk)).cast("long")
+    chunks = (df.where(n > 0)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+              .withColumn("_len", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)))
+    spread = chunks.repartition(*[c for c in df.columns if c != count_col], "_chunk")
+    return (spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len"))))
+            .drop(count_col, "_chunk", "_len", "_copy"))
+
+
 def approx_undersample(rows: DataFrame, key: str = "id", label_col: str = LABEL,
                        seed: int = UNDERSAMPLE_SEED,
                        counts: dict[float, int] | None = None) -> DataFrame:
