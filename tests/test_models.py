@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests import brute
 from toxgrade.operators import evaluate, registry, training
 from toxgrade.operators import requests as req
-from toxgrade.operators.scoring import UnknownVersion, score_with_version
+from toxgrade.operators.cards import utc_text
+from toxgrade.operators.scoring import UnknownVersion, loaded_versions, score_with_version
 from toxgrade.sources.model_store import list_model_store
 
 MARKERS = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot", "golf"]
@@ -114,8 +115,33 @@ def test_catalogue_load_check_and_scoring(spark):
 
 def test_saving_never_overwrites(spark):
     root, paths, model = _store_with_three_models(spark)
-    again, _ = training.save_model(model, f"{root}/models", at=dt.datetime(2024, 11, 11, 16, 23, 20))
-    assert again not in paths and again.endswith("_20241111_162321")
+    with pytest.raises(FileExistsError):
+        training.save_model(model, f"{root}/models", at=dt.datetime(2024, 11, 11, 16, 23, 20))
+
+
+def test_versions_that_fail_to_load_are_unknown(spark):
+    versions = spark.createDataFrame([("v1.0", "a"), ("v1.1", "b")], "version STRING, timestamp STRING")
+    assert [r.version for r in loaded_versions(versions, {"v1.0": (None, "a")}).collect()] == ["v1.0"]
+
+
+def test_coefficients_without_arrow(spark):
+    model = training.fit(_marker_rows(spark, copies=4), training.ModelConfig(num_features=64))
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        assert training.coefficients(spark, model).where("bucket is null").count() > 1
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+
+
+def test_card_times_are_utc_in_any_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(utc_text(F.timestamp_seconds(F.lit(1731342200))).alias("t")).first()
+        assert row.t == "2024-11-11 16:23:20"
+        listing = spark.createDataFrame([("models/Logistic_Regression_20241111_162320/README.txt", "")], "path STRING, content STRING")
+        assert registry.model_catalog(listing).select(F.unix_seconds("saved_at")).first()[0] == 1731342200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_request_validation(spark):

@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from toxgrade.operators.training import ModelConfig
@@ -104,16 +105,43 @@ def test_one_model_per_snapshot_across_restart(spark):
     assert retrain.read_runs(spark, f"{store.root}/runs").where(F.col("card_text").contains("F1 Score")).count() == 4
 
 
-def test_bounded_dedupe_drops_copies_inside_the_window(spark):
+def test_late_new_records_are_kept(spark):
     recs = _ten_records()
+    late = [{**recs[9], "timestamp": recs[9]["timestamp"] - 30 * 86_400_000_000}]
     topic_dir = tempfile.mkdtemp(prefix="topic-")
-    _write_files(topic_dir, [recs[:6], recs[3:], recs[:4]])
+    _write_files(topic_dir, [recs[:6], recs[3:9], [*late, *recs[:4]]])
     store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
-    numbered, k = streams.consume_topic(spark, topic_dir, store, 3, max_files_per_trigger=1,
-                                        dedupe_within="1 hour")
+    numbered, k = streams.consume_topic(spark, topic_dir, store, 3, max_files_per_trigger=1)
     assert numbered.count() == 10 and k == 3
 
 
+def test_an_interrupted_cut_repeats_nothing(spark, monkeypatch):
+    recs = _ten_records()
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    _write_files(topic_dir, [recs[:7]])
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    write = consume.write_text_file
+
+    def stop_at(name):
+        def stopping(spark, path, *args, **kwargs):
+            if name in path:
+                raise RuntimeError("stopped for the test")
+            write(spark, path, *args, **kwargs)
+        monkeypatch.setattr(consume, "write_text_file", stopping)
+
+    for name in ("_state", "snapshot_"):
+        stop_at(name)
+        with pytest.raises(RuntimeError):
+            streams.consume_topic(spark, topic_dir, store, 3)
+        if name == "_state":
+            pq.write_table(pa.Table.from_pylist(recs[7:], schema=SCHEMA), f"{topic_dir}/part-later.parquet")
+    monkeypatch.setattr(consume, "write_text_file", write)
+    numbered, k = streams.consume_topic(spark, topic_dir, store, 3)
+    assert sorted(r.seq for r in numbered.collect()) == list(range(10)) and k == 3
+    assert consume.read_snapshot_csv(spark, store).groupBy("batch_number").count().orderBy("batch_number").collect() == [
+        (1, 3), (2, 6), (3, 9)]
+
+
 def test_snapshots_published_while_streaming(spark):
     recs = _ten_records()
     topic_dir = tempfile.mkdtemp(prefix="topic-")

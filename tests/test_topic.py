@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
+from toxgrade.functions.json_text import field, kind, with_parsed_object
 from toxgrade.functions.payload import decode_payloads, request_bodies
 from tests.brute import decode_one, parse_request_body
 from toxgrade.operators import snapshots
@@ -206,3 +207,12 @@ def test_arrival_time_keeps_partition_order(spark):
              assign_sequence(snapshots.with_arrival_time(df, block=2), snapshots.ARRIVAL_ORDER)
              .orderBy("seq").collect()]
     assert order == [(0, 0), (1, 0), (0, 1), (0, 2), (0, 3)]
+
+
+def test_exactly_one_json_object(spark):
+    # made-up bodies: text after the object, a second object, and an integer beyond 64 bits
+    texts = ['{"a":1}', ' {"a":NaN}\n', '{"a":1}}', '{"a":1} {"b":1}', '{"a":1},{"b":1}', '[{"a":1}]', '{"a":99999999999999999999}']
+    rows = with_parsed_object(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING"), "t", "o")
+    got = rows.select("i", F.col("o").isNotNull().alias("ok"), kind(field(F.col("o"), "a")).alias("kind")).orderBy("i").collect()
+    assert [r.ok for r in got] == [True, True, False, False, False, False, True]
+    assert got[6].kind == "integer"

@@ -38,7 +38,11 @@ def with_parsed_object(df: DataFrame, text_col: str, out_col: str, keys_col: str
     fixed = df.withColumn("_json_fixed", nan_as_null(F.col(text_col)))
     parsed = fixed.withColumn("_json_v", F.try_parse_json("_json_fixed")).withColumn(
         "_json_stripped", F.trim("_json_fixed", F.lit(" \t\n\r")))
+    # the parser stops after one value; inside a list of one and inside an object, what follows shows
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "_json_fixed", F.lit("]"))), "$", "array<variant>")
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), "_json_fixed", F.lit("}")))
     one_object = (F.col("_json_stripped").startswith("{") & F.col("_json_stripped").endswith("}")
+                  & (F.size(listed) == 1) & held.isNotNull()
                   & F.schema_of_variant("_json_v").startswith("OBJECT"))
     out = parsed.withColumn(out_col, F.when(one_object, F.col("_json_v")))
     if keys_col:
@@ -55,10 +59,11 @@ def field(v: Column, name: str) -> Column:
 def kind(value: Column) -> Column:
     """'absent', 'null', 'string', 'integer', 'fraction' (decimal point or exponent) or 'other'."""
     schema = F.schema_of_variant(value)
+    # 1.0 is a short decimal; an integer beyond 64 bits is one of 19 digits or more
     return (F.when(value.isNull(), F.lit("absent"))
             .when(F.is_variant_null(value), F.lit("null"))
             .when(schema == "STRING", F.lit("string"))
-            .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+            .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | schema.rlike(r"^DECIMAL\((19|[23]\d),\s*0\)"), F.lit("integer"))
             .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
             .otherwise(F.lit("other")))
 

@@ -143,7 +143,7 @@ def random_split(corpus: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED,
             .unionByName(test.withColumn("side", F.lit("test"))))
 
 
-BLANK_PATTERN = "^[ \\t\\n\\r\\x0B\\f\\x{00A0}]*$"
+BLANK_PATTERN = "^[ \\t\\n\\r\\x0B\\f\\x{00A0}]*\\z"
 
 
 def corpus_problems(corpus: DataFrame, key: str = "id", text_col: str = "comment_text",

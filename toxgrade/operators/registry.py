@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MODEL_PREFIX = "Logistic_Regression_"
 TIMESTAMP_PATTERN = r"\d{8}_\d{6}"
 # Spark 3 names a metadata file part-00000; Spark 4 adds a write id and extension.
-METADATA_FILE = r"metadata/part-00000([-.][^/]*)?"
+METADATA_FILE = r"metadata/part-00000(-[0-9a-f-]+-c000\.txt)?"
 CARD_FIELDS = {"Model": "model", "Saved on": "saved_on", "Accuracy": "accuracy",
                "F1 Score": "f1", "Training approach": "training_approach"}
 
@@ -42,7 +42,7 @@ def model_catalog(listing: DataFrame, root: str = "models", prefix: str = MODEL_
         F.concat(F.lit("v1."), (F.row_number().over(order) - 1).cast("string")).alias("version"),
         F.concat(F.lit(root + "/"), F.col("_name")).alias("path"),
         "timestamp",
-        F.try_to_timestamp("timestamp", F.lit("yyyyMMdd_HHmmss")).alias("saved_at"))
+        F.try_to_timestamp(F.concat("timestamp", F.lit("Z")), F.lit("yyyyMMdd_HHmmssX")).alias("saved_at"))
 
 
 def catalog_table(listing: DataFrame, root: str = "models", prefix: str = MODEL_PREFIX) -> DataFrame:
@@ -78,7 +78,7 @@ def model_cards(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     base = cards.select("version", "path").join(parsed, ["version", "path"], "left")
     return base.select(
         "version", "path", "model",
-        F.try_to_timestamp("saved_on", F.lit("yyyy-MM-dd HH:mm:ss")).alias("saved_on"),
+        F.try_to_timestamp(F.concat("saved_on", F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")).alias("saved_on"),
         F.col("accuracy").try_cast("double").alias("accuracy"),
         F.col("f1").try_cast("double").alias("f1"),
         "training_approach")

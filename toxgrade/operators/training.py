@@ -13,7 +13,6 @@ import logging
 import uuid
 from dataclasses import dataclass, replace
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, StandardScaler
@@ -78,15 +77,14 @@ def build_pipeline(config: ModelConfig = DEFAULT_CONFIG) -> Pipeline:
     return Pipeline(stages=[*stages, lr])
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Text tables often arrive as a few large files; spread rows over every core."""
-    n = default_parallelism(df.sparkSession)
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+def fit(train: DataFrame, config: ModelConfig = DEFAULT_CONFIG, partitions: int | None = None) -> PipelineModel:
+    """Fit the pipeline on rows with a label; a null label is an error, so drop them first.
 
-
-def fit(train: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> PipelineModel:
-    """Fit the pipeline on rows with a label; a null label is an error, so drop them first."""
-    rows = _spread(train.select(config.text_col, F.col(config.label_col).cast("double"))).persist()
+    Rows are dealt evenly over ``partitions``, by default one for each core, since text tables
+    often arrive as a few large files; give more where those would not fit in memory.
+    """
+    rows = train.select(config.text_col, F.col(config.label_col).cast("double")).repartition(
+        partitions or default_parallelism(train.sparkSession)).persist()
     try:
         # this pass also fills the cache that the IDF and regression passes then read
         if rows.where(F.col(config.label_col).isNull()).count() > 0:
@@ -136,7 +134,7 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """(class, bucket, coefficient) for non-zero weights, plus (class, null, intercept).
 
     The coefficient matrix is the model itself (classes x buckets), already on
-    the driver; it is handed to Spark as one Arrow batch.
+    the driver.
     """
     lr = classifier_of(model)
     if lr.numClasses > 2 or lr.getFamily() == "multinomial":
@@ -147,16 +145,12 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
         matrix = lr.coefficients.toArray().reshape(1, -1)
         intercepts = [lr.intercept]
         classes = [1]
-    cls, bucket, coef = [], [], []
-    for row, c in enumerate(classes):
-        nz = matrix[row].nonzero()[0]
-        cls.extend([c] * len(nz))
-        bucket.extend(nz.tolist())
-        coef.extend(matrix[row][nz].tolist())
-    frame = pd.DataFrame({"class": pd.array(cls + classes, dtype="int32"),
-                          "bucket": pd.array(bucket + [None] * len(classes), dtype="Int32"),
-                          "coefficient": coef + intercepts})
-    return spark.createDataFrame(frame, "class INT, bucket INT, coefficient DOUBLE")
+    rows = []
+    for weights, c in zip(matrix, classes):
+        nonzero = weights.nonzero()[0]
+        rows += zip([c] * len(nonzero), nonzero.tolist(), weights[nonzero].tolist())
+    rows += zip(classes, [None] * len(classes), map(float, intercepts))
+    return spark.createDataFrame(rows, "class INT, bucket INT, coefficient DOUBLE")
 
 
 def model_dir_name(name: str, at: dt.datetime) -> str:
@@ -165,8 +159,9 @@ def model_dir_name(name: str, at: dt.datetime) -> str:
 
 def save_model(model: PipelineModel, models_dir: str, name: str = MODEL_NAME,
                at: dt.datetime | None = None, marker: dict | None = None) -> tuple[str, dt.datetime]:
-    """Save under ``<models_dir>/<name>_<YYYYMMDD_HHMMSS>`` (UTC) and never overwrite:
-    a taken name moves on to the next free second.  Returns (path, save time).
+    """Save under ``<models_dir>/<name>_<YYYYMMDD_HHMMSS>`` (UTC) and never overwrite.
+    A taken name is an error if the time is given; the present time moves on to the next free
+    second.  Returns (path, save time).
 
     The model is written under ``<models_dir>/_incomplete/`` first, with ``marker`` (if given)
     as ``run.json``, and then moved into place in one rename, so a crash never leaves a
@@ -175,6 +170,8 @@ def save_model(model: PipelineModel, models_dir: str, name: str = MODEL_NAME,
     spark = SparkSession.getActiveSession()
     when = (at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0, tzinfo=None)
     while path_exists(spark, f"{models_dir}/{model_dir_name(name, when)}"):
+        if at is not None:
+            raise FileExistsError(f"{models_dir}/{model_dir_name(name, when)}")
         when += dt.timedelta(seconds=1)
     final = f"{models_dir}/{model_dir_name(name, when)}"
     staging = f"{models_dir}/_incomplete/{model_dir_name(name, when)}-{uuid.uuid4().hex[:8]}"

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TEXT_FILE_LIMIT = 1 << 20
-
 
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -23,7 +21,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
 def list_model_store(spark: SparkSession, base: str) -> DataFrame:
     """Every file under ``base`` as (path, size, modified_at, content).
 
-    Only small files whose names mark them as text (cards, metadata) have
+    Only files whose names mark them as text (cards, metadata) have
     their content read; model weights are listed but never loaded.
     """
     root = _qualified(spark, base)
@@ -33,7 +31,7 @@ def list_model_store(spark: SparkSession, base: str) -> DataFrame:
     is_text = (F.col("path").endswith("/README.txt") | F.col("path").rlike("/metadata/part-00000[^/]*$")
                | F.col("path").endswith(".md"))
     texts = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-             .where(is_text & (F.col("length") < TEXT_FILE_LIMIT))
+             .where(is_text)
              .select("path", F.col("content").cast("string").alias("content")))
     return (files.join(texts, "path", "left")
             .select(rel.alias("path"), F.col("length").alias("size"),
