@@ -42,6 +42,10 @@ def read_block(table: pa.Table) -> tuple[list[int | None], np.ndarray, list[byte
     return ids, order, [r[1] or b"" for r in rows]
 
 
+def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table([list(c) for c in zip(*rows)] or [[]] * len(schema), schema=schema)
+
+
 def pack(values: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
-from toxgrade.llm.blocks import in_blocks, pack, read_block, text_bytes, unpack
+from toxgrade.llm.blocks import in_blocks, pack, read_block, table_of, text_bytes, unpack
 from toxgrade.sources.tables import read_table
 
 #: Bytes of text whose line hashes form one range.
@@ -92,7 +92,7 @@ def keep_first_lines(docs: DataFrame, min_chars: int = 10, output: str = "bitmap
                 rows.append((*row, left.decode(), _signed(xxh64_intdigest(text, 42))) if output == "text" else
                             (*row, sha256(left).hexdigest()))
         names = ("doc_id", "n_lines", "n_dropped")
-        return pa.table(list(map(list, zip(*rows))), schema=pa.schema(
+        return table_of(rows, pa.schema(
             [*((n, pa.int64()) for n in names), (column, pa.binary() if output == "bitmap" else pa.string()),
              *[("was", pa.int64())] * (output == "text")]))
 

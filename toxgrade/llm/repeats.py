@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from toxgrade.llm.blocks import in_blocks, pack, read_block, spans, text_bytes, unpack
+from toxgrade.llm.blocks import in_blocks, pack, read_block, spans, table_of, text_bytes, unpack
 
 #: Symbols hashed at once, which bounds memory for texts of any length.
 STEP = 1 << 20
@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, symbols: Callable[[list[bytes]], tuple[np.nd
             text = flat[spans(r.start, r.count + window - 1)]
             rows.append((g, block, pack(r.start), pack(r.count), pack(r.key), pack(r.anchor - r.start),
                          pack(r.doc), pack(text)))
-        return pa.table(list(map(list, zip(*rows))), schema=pa.schema(
+        return table_of(rows, pa.schema(
             [("grp", pa.int64()), ("block", pa.int64()),
              *((n, pa.binary()) for n in ("start", "count", "key", "anchor", "doc", "text"))]))
 
@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame, symbols: Callable[[list[bytes]], tuple[np.nd
             owner = np.searchsorted(at, first, "right") - 1
             first = first - at[owner] + cols["start"][owner]
             out += [(b, pack(first[i]), pack(number[i])) for b, i in _by(block[owner])]
-        return pa.table(list(map(list, zip(*out))), schema=pa.schema(
+        return table_of(out, pa.schema(
             [("block", pa.int64()), ("start", pa.binary()), ("count", pa.binary())]))
 
     def finish(table: pa.Table, found: pa.Table) -> pa.Table:

@@ -80,7 +80,7 @@ def _cut(ids, texts, bounds, covered) -> pa.Table:
         words, gone = text.split(), covered[a:b]
         kept = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
         rows.append((i, len(words), len(words) - len(kept), b" ".join(kept)))
-    return pa.table(list(map(list, zip(*rows))), schema=pa.schema(
+    return table_of(rows, pa.schema(
         [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from toxgrade.llm.blocks import spans
+from toxgrade.llm.blocks import spans, table_of
 from toxgrade.llm.repeats import Runs, remove_repeats
 from toxgrade.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def _cut(ids, texts, bounds, covered) -> pa.Table:
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
         rows.append((i, len(text), len(text) - len(kept), runs, kept))
-    return pa.table(list(map(list, zip(*rows))), schema=pa.schema(
+    return table_of(rows, pa.schema(
         [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
          ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
