@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
+from toxgrade.llm.blocks import table_of
 from toxgrade.llm.repeats import Runs, remove_repeats
 from toxgrade.sources.tables import read_table
 
