@@ -68,7 +68,7 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     without user functions or shuffles.  A null or blank text has no words and fails, repeated rows
     are each judged, an empty table gives no rows, and other columns are ignored.
     """
-    stop = F.array(*(F.lit(w) for w in sorted({w for ws in STOP_WORDS.values() for w in ws.split()})))
+    stop = sorted({w for ws in STOP_WORDS.values() for w in ws.split()})
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(c.alias(n) for n, c in measures(docs["text"]).items()))
     rows = rows.select("doc_id", "_text", "_words", "_lines", F.when(
         F.size("_words") >= 3, _repeated_words("_words")).otherwise(F.expr("array()")).alias("_windows"))
@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("_windows") > 1, F.size(repeats)).otherwise(0).cast("long").alias("n_repeat_words"),
         F.size("_lines").alias("_n_lines"),
-        F.size(F.filter("_words", lambda w: F.array_contains(stop, F.lower(w)))).alias("_n_stop"))
+        F.size(F.filter("_words", lambda w: F.lower(w).isin(stop))).alias("_n_stop"))
     words = F.greatest("n_words", F.lit(1))
     metrics = {
         "n_words": F.col("n_words"),
