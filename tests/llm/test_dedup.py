@@ -87,6 +87,11 @@ def test_repeated_lines(spark, rows, small_blocks):
     for r in line_dedup.keep_first_lines(frame).collect():
         assert line_dedup.kept_lines(r.keep, r.n_lines).tolist() == want[r.doc_id]
         assert r.n_dropped == want[r.doc_id].count(False)
+    kept = line_dedup.drop_lines(frame, line_dedup.keep_first_lines(frame))
+    assert kept.columns == frame.columns
+    for r in kept.collect():
+        lines = (dict(rows)[r.doc_id] or "").split("\n")
+        assert r.text == "\n".join(x for x, k in zip(lines, want[r.doc_id]) if k) and r.block == "b"
     for r in line_dedup.keep_first_lines(frame, output="digest").collect():
         kept = "\n".join(x for x, k in zip((dict(rows)[r.doc_id] or "").split("\n"), want[r.doc_id]) if k)
         assert r.kept_sha256 == sha256(kept.encode()).hexdigest()

@@ -9,6 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from toxgrade.llm.blocks import in_blocks, pack, read_block, table_of, text_bytes, unpack
@@ -40,8 +41,8 @@ def keep_first_lines(docs: DataFrame, min_chars: int = 10, output: str = "bitmap
     every later document of the run loses the line.
 
     Returns doc_id, n_lines, n_dropped and, by ``output``, the zstandard-compressed bits of the
-    lines to keep (``keep``), its SHA-256 (``kept_sha256``), or the remaining ``text`` with Spark's
-    xxhash64 of the text before (``was``).  A null
+    lines to keep (``keep``) with Spark's xxhash64 of the text (``was``), or the SHA-256 of the
+    remaining text (``kept_sha256``).  A null
     text is one empty line, a null id sorts first, rows with one id take nothing from each other,
     an empty table gives no rows, and other columns are ignored.
     """
@@ -86,23 +87,22 @@ def keep_first_lines(docs: DataFrame, min_chars: int = 10, output: str = "bitmap
             keep = [k is None or (k not in gone and first[k] == at) for k in own]
             row = (i, len(keep), len(keep) - sum(keep))
             if output == "bitmap":
-                rows.append((*row, pack(np.packbits(keep))))
+                rows.append((*row, pack(np.packbits(keep)), _signed(xxh64_intdigest(text, 42))))
             else:
                 left = text if all(keep) else b"\n".join(x for x, k in zip(text.split(b"\n"), keep) if k)
-                rows.append((*row, left.decode(), _signed(xxh64_intdigest(text, 42))) if output == "text" else
-                            (*row, sha256(left).hexdigest()))
+                rows.append((*row, sha256(left).hexdigest()))
         names = ("doc_id", "n_lines", "n_dropped")
         return table_of(rows, pa.schema(
             [*((n, pa.int64()) for n in names), (column, pa.binary() if output == "bitmap" else pa.string()),
-             *[("was", pa.int64())] * (output == "text")]))
+             *[("was", pa.int64())] * (output == "bitmap")]))
 
-    column = {"bitmap": "keep", "text": "text", "digest": "kept_sha256"}[output]
+    column = {"bitmap": "keep", "digest": "kept_sha256"}[output]
     sent = blocks.groupBy("block").applyInArrow(hashes, "part long, hash binary, doc long, block long")
     dropped = (sent.repartition("part").sortWithinPartitions("hash", "doc")
                .mapInArrow(later, "block long, hash binary"))
     return blocks.groupBy("block").cogroup(dropped.groupBy("block")).applyInArrow(
         finish, f"doc_id long, n_lines long, n_dropped long, {column} {'binary' if output == 'bitmap' else 'string'}"
-                + ", was long" * (output == "text"))
+                + ", was long" * (output == "bitmap"))
 
 
 def kept_lines(bitmap: bytes, n_lines: int) -> np.ndarray:
@@ -110,6 +110,27 @@ def kept_lines(bitmap: bytes, n_lines: int) -> np.ndarray:
     return np.unpackbits(unpack([bitmap], np.uint8), count=n_lines).astype(bool)
 
 
+def drop_lines(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``docs`` with the lines that ``marks``, from ``keep_first_lines``, keeps; a null text gets empty."""
+    marks = marks.select(F.col("doc_id").alias("_id"), "was", F.col("n_lines").alias("_lines"),
+                         F.col("keep").alias("_keep")).dropDuplicates(["_id", "was"])
+    was = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    marked = docs.join(marks, docs["doc_id"].eqNullSafe(F.col("_id")) & (was == marks["was"])).select(
+        *(docs[c] for c in docs.columns), "_lines", "_keep")
+    names = docs.columns
+    at = names.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns
+            texts = [(t or "").split("\n") for t in columns[at].to_pylist()]
+            kept = map(kept_lines, columns[-1].to_pylist(), columns[-2].to_pylist())
+            columns[at] = pa.array(["\n".join(x for x, k in zip(t, keep.tolist()) if k) for t, keep in zip(texts, kept)], pa.string())
+            yield pa.record_batch(columns[:-2], names=names)
+
+    return marked.mapInArrow(cut, docs.schema)
+
+
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of each document after lines known from earlier ones go."""
     return keep_first_lines(read_table(spark, sf_dir, "documents"), output="digest")
