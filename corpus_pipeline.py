@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from toxgrade.llm.decontamination import find_benchmark_passages
 from toxgrade.llm.language_id import fit_languages, label_languages
-from toxgrade.llm.line_dedup import keep_first_lines
+from toxgrade.llm.line_dedup import drop_lines, keep_first_lines
 from toxgrade.llm.mixing import mix_sources
 from toxgrade.llm.near_dedup import near_duplicates
 from toxgrade.session import new_work_dir
@@ -35,12 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document has; those left without words go."""
-    texts = keep_first_lines(docs, output="text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    texts = texts.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), "was").dropDuplicates(["_id", "was"])
-    was = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    out = docs.join(texts, docs["doc_id"].eqNullSafe(F.col("_id")) & (was == F.col("was")))
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return out.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
+    out = drop_lines(docs, keep_first_lines(docs)).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
