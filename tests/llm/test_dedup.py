@@ -128,3 +128,19 @@ def test_empty_tables_and_null_ids(spark):
     rows = [(None, text), (1, text), (1, text)]
     got = sorted((r.doc_id or 0, r.n_removed > 0) for r in suffix_dedup.remove_repeated_bytes(_frame(spark, rows)).collect())
     assert got == [(0, False), (1, True), (1, True)]
+
+
+def test_edited_copies_meet_through_their_origin(spark):
+    """Made-up copies that each differ from the origin in two places, and from each other in four."""
+    rng = random.Random(3)
+    origin = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    texts = []
+    for i in range(80):
+        copy = list(origin)
+        for place in rng.sample(range(10, 140), 2):
+            copy[place] = f"edit{i}"
+        texts.append(copy)
+    texts.append(origin)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_dedup.near_duplicates(_frame(spark, rows)).collect()
+    assert {r.class_id for r in got} == {0}

@@ -19,8 +19,10 @@ SIMILARITY = 0.8
 #: Sketches of a text, and least shingles in each: two texts at the threshold share one of the
 #: sketches with a probability of over 0.9999, two that share a third of their shingles with 0.2.
 SKETCHES, LEAST = 20, 4
-#: How often the texts of a bucket that its first text doesn't match try a new first text.
+#: How many central texts of a bucket the others are aligned with, each time those that matched none yet.
 LEADERS = 3
+#: Texts in a bucket up to which those still in different classes are also aligned with each other.
+FEW = 32
 FACTORS = np.array([(0x9E3779B97F4A7C15 * (2 * i + 1) ^ 0xD6E8FEB86659FD93) & (1 << 64) - 1 | 1 for i in range(SKETCHES)], np.uint64)
 
 
@@ -147,8 +149,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two texts are near copies if at least 0.8 of their five-word shingles (lower case) align in the
     same order.  Equal word sequences form one class at once.  Each other text is sketched: twenty
     times the least occurrence-labelled shingles, in the order of the text.  Texts with an equal
-    sketch are aligned with the first of them within the band that the threshold allows; those that
-    differ from it try again with a new first text, ``LEADERS`` times in all.
+    sketch are aligned, within the band that the threshold allows, with the most central of them:
+    the one that shares sketches with the most texts, as the origin of edited copies does.  Those
+    that differ from it try the next most central one, ``LEADERS`` times in all, so work grows with
+    the size of a bucket and not with its square.  In buckets of up to ``FEW`` texts, all that are
+    still in different classes are aligned.  A text just at the threshold that resembles only
+    outlying copies of a larger group can stay apart from it.
 
     Texts without words (null, empty, blank) are alone in their classes, a null id counts as the
     least and is its own class id, rows that repeat an id share a class, an empty table gives no
@@ -159,25 +165,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = sketched.where("size(sketch) > 0").groupBy("words").agg(F.min("id").alias("first"), F.min_by("sketch", "id").alias("sketch"))
     first = cut_lineage(first)
     member = first.select(F.col("first").alias("id"), F.posexplode("sketch").alias("n", "hash"))
-    lead = member.groupBy("n", "hash").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-    member = cut_lineage(member.join(lead.drop("a"), ["n", "hash"], "left_semi"))
+    shared = member.groupBy("n", "hash").agg(F.count("*").alias("size")).where("size > 1")
+    member = cut_lineage(member.join(shared, ["n", "hash"]))
+    central = member.groupBy("id").agg(F.sum("size").alias("mates"))
+    member = cut_lineage(member.join(central, "id"))
+    few = member.where(F.col("size") <= FEW).select("id", "n", "hash")
     needed = member.select("id").distinct()
     sequences = cut_lineage(texts.join(needed, "id", "left_semi").mapInArrow(_sequences, "id long, seq binary").dropDuplicates(["id"]))
     links = sketched.join(first.select("words", F.col("first").alias("b")), "words").select(F.col("id").alias("a"), "b").where("a <> b")
-    for _ in range(LEADERS):
-        lead = member.groupBy("n", "hash").agg(F.min("id").alias("a"))
-        pairs = member.join(lead, ["n", "hash"]).where("id > a")
-        checked = cut_lineage(
-            pairs.select("a", F.col("id").alias("b")).distinct()
+
+    def align(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(
+            pairs.select("a", "b").distinct()
             .join(sequences.select(F.col("id").alias("b"), F.col("seq").alias("seq_b")), "b")
             .join(sequences.select(F.col("id").alias("a"), F.col("seq").alias("seq_a")), "a")
             .select("a", "b", "seq_a", "seq_b").mapInArrow(_verify, "a long, b long, same boolean"))
+
+    for _ in range(LEADERS):
+        lead = member.groupBy("n", "hash").agg(F.max_by("id", F.struct("mates", "id")).alias("a"))
+        pairs = member.join(lead, ["n", "hash"]).where("id <> a")
+        checked = align(pairs.withColumnRenamed("id", "b"))
         links = links.unionAll(checked.where("same").select("a", "b"))
         other = checked.where("not same").select("a", F.col("b").alias("id"))
-        member = cut_lineage(pairs.join(other, ["a", "id"], "left_semi").select("id", "n", "hash"))
+        member = cut_lineage(pairs.join(other, ["a", "id"], "left_semi").select("id", "n", "hash", "mates"))
         if member.isEmpty():
             break
     found = components(links)
+    few = few.join(found, "id", "left").select("n", "hash", "id", F.coalesce("class_id", "id").alias("class_id"))
+    apart = (few.withColumnsRenamed({"id": "a", "class_id": "class_a"})
+             .join(few.withColumnsRenamed({"id": "b", "class_id": "class_b"}), ["n", "hash"]).where("a < b and class_a <> class_b"))
+    found = components(found.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
+                       .unionAll(align(apart).where("same").select("a", "b")))
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     ids = ids.withColumn("id", F.coalesce("doc_id", F.lit(NULL_ID)))
     out = F.coalesce("class_id", "id")
