@@ -144,3 +144,15 @@ def test_edited_copies_meet_through_their_origin(spark):
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
     got = near_dedup.near_duplicates(_frame(spark, rows)).collect()
     assert {r.class_id for r in got} == {0}
+
+
+@pytest.mark.parametrize("part", [512, 20])
+def test_outlying_copies_meet_in_large_buckets(spark, monkeypatch, part):
+    """Made-up copies: the last text resembles only the one before it, and they meet only where 60 others are."""
+    rng = random.Random(8458)
+    origin = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = [origin, *([*origin[:100 + 2 * i], f"edit{i}", *origin[101 + 2 * i:]] for i in range(80)),
+             origin[:20] + origin[72:], origin[68:]]
+    monkeypatch.setattr(near_dedup, "PART", part)
+    got = near_dedup.near_duplicates(_frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert len(got) == 83 and {r.class_id for r in got} == {0}

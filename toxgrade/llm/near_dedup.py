@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from toxgrade.llm.blocks import NULL_ID, pack, unpack
+from toxgrade.llm.blocks import BLOCK_BYTES, NULL_ID, pack, table_of, unpack
 from toxgrade.session import cut_lineage
 from toxgrade.sources.tables import read_table
 
@@ -21,8 +21,12 @@ SIMILARITY = 0.8
 SKETCHES, LEAST = 20, 4
 #: How many central texts of a bucket the others are aligned with, each time those that matched none yet.
 LEADERS = 3
-#: Texts in a bucket up to which those still in different classes are also aligned with each other.
+#: Texts in a bucket up to which those still in different classes are paired by a join; larger buckets are dealt into parts.
 FEW = 32
+#: Texts in one part of a large bucket; every two parts meet.
+PART = 512
+#: Counts of shingles by their last bits, which bound from below how much two texts differ.
+BINS = 256
 FACTORS = np.array([(0x9E3779B97F4A7C15 * (2 * i + 1) ^ 0xD6E8FEB86659FD93) & (1 << 64) - 1 | 1 for i in range(SKETCHES)], np.uint64)
 
 
@@ -119,6 +123,47 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": batch["a"], "b": batch["b"], "same": pa.array(same, pa.bool_())})
 
 
+def _links_between(key: tuple, table: pa.Table) -> pa.Table:
+    """Links that join the classes of similar texts in two parts of a bucket, or within one part.
+
+    Texts already in one class need no link.  Two texts differ in at least as many shingles as their
+    ``BINS`` counts do, so only those that this leaves possible are aligned.
+    """
+    def read(at: int) -> np.ndarray:
+        return shingles(unpack([cells[at]], np.uint32).astype(np.uint64))
+
+    ids, cells = table["id"].to_numpy(), table["seq"].to_pylist()
+    of, part = table["class_id"].to_numpy().copy(), table["part"].to_numpy()
+    bins, size, out = np.zeros((len(ids), BINS), np.int32), np.zeros(len(ids), np.int64), []
+    for i in range(len(ids)):
+        bins[i] = np.bincount((read(i) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+        size[i] = bins[i].sum()
+    for a in range(len(ids)):
+        apart = a + 1 + np.flatnonzero((of[a + 1:] != of[a]) & ((part[a + 1:] != part[a]) | (key[2].as_py() == key[3].as_py())))
+        differ = np.abs(bins[apart] - bins[a]).sum(axis=1)
+        apart = apart[differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (size[apart] + size[a]) + 1e-6]
+        mine = read(a) if len(apart) else None
+        while len(apart):
+            b, apart = apart[0], apart[1:]
+            if similarity(mine, read(b)):
+                out.append((ids[a], ids[b]))
+                of[of == of[b]] = of[a]
+                apart = apart[of[apart] != of[a]]
+    return table_of(out, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def _links_in_large_buckets(members: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Links between classes that share a bucket; ``members`` are (n, hash, id, class_id)."""
+    members = members.join(sequences.select("id", F.octet_length("seq").alias("bytes")), "id")
+    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    mixed = members.groupBy("n", "hash").agg(parts.alias("parts"), (F.min("class_id") < F.max("class_id")).alias("mixed"))
+    dealt = (members.join(mixed.where("mixed"), ["n", "hash"])
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("n", "hash", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "id", "class_id"))
+    return cut_lineage(dealt.join(sequences, "id").groupBy("n", "hash", "i", "j").applyInArrow(_links_between, "a long, b long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, class_id) of every linked id, where ``class_id`` is the least id that links lead to.
 
@@ -152,9 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketch are aligned, within the band that the threshold allows, with the most central of them:
     the one that shares sketches with the most texts, as the origin of edited copies does.  Those
     that differ from it try the next most central one, ``LEADERS`` times in all, so work grows with
-    the size of a bucket and not with its square.  In buckets of up to ``FEW`` texts, all that are
-    still in different classes are aligned.  A text just at the threshold that resembles only
-    outlying copies of a larger group can stay apart from it.
+    the size of a bucket and not with its square.  Then all texts of a bucket that are still in
+    different classes are compared, so one that resembles only outlying copies of a group joins it.
 
     Texts without words (null, empty, blank) are alone in their classes, a null id counts as the
     least and is its own class id, rows that repeat an id share a class, an empty table gives no
@@ -169,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = cut_lineage(member.join(shared, ["n", "hash"]))
     central = member.groupBy("id").agg(F.sum("size").alias("mates"))
     member = cut_lineage(member.join(central, "id"))
-    few = member.where(F.col("size") <= FEW).select("id", "n", "hash")
+    mates = member.select("id", "n", "hash", "size")
     needed = member.select("id").distinct()
     sequences = cut_lineage(texts.join(needed, "id", "left_semi").mapInArrow(_sequences, "id long, seq binary").dropDuplicates(["id"]))
     links = sketched.join(first.select("words", F.col("first").alias("b")), "words").select(F.col("id").alias("a"), "b").where("a <> b")
@@ -191,11 +235,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if member.isEmpty():
             break
     found = components(links)
-    few = few.join(found, "id", "left").select("n", "hash", "id", F.coalesce("class_id", "id").alias("class_id"))
+    mates = mates.join(found, "id", "left").select("n", "hash", "size", "id", F.coalesce("class_id", "id").alias("class_id"))
+    few, many = (mates.where(w).drop("size") for w in (F.col("size") <= FEW, F.col("size") > FEW))
     apart = (few.withColumnsRenamed({"id": "a", "class_id": "class_a"})
              .join(few.withColumnsRenamed({"id": "b", "class_id": "class_b"}), ["n", "hash"]).where("a < b and class_a <> class_b"))
     found = components(found.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
-                       .unionAll(align(apart).where("same").select("a", "b")))
+                       .unionAll(align(apart).where("same").select("a", "b"))
+                       .unionAll(_links_in_large_buckets(many, sequences)))
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     ids = ids.withColumn("id", F.coalesce("doc_id", F.lit(NULL_ID)))
     out = F.coalesce("class_id", "id")
