@@ -45,28 +45,35 @@ def _name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """(name, value, start, end) of each assigned literal; names of earlier constants are resolved.
+def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
+    """(name, value, spans) of each assigned literal; names of earlier constants are resolved.
 
-    Quoted literals may be joined by ``+``.  The span is that of the literals, without quotes.
+    Quoted literals may be joined by ``+``.  The first span is that of the assigned expression, without
+    outer quotes; the others are those of the literals that its constants were given.
     """
-    constants: dict[str, str] = {}
+    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     done = 0
     for operator in OPERATOR.finditer(text):
         if operator.start() < done or not (name := _name_before(text, operator.start())):
             continue
-        parts, start, at = [], None, operator.end()
+        parts, origins, literal, start, at = [], [], False, None, operator.end()
         while value := VALUE.match(text, at):
             kind = value.lastindex
-            parts.append(constants.get(value[kind], value[kind]) if kind == 3 else value[kind])
+            if kind == 3 and value[kind] in constants:
+                parts.append(constants[value[kind]][0])
+                origins += constants[value[kind]][1]
+            else:
+                parts.append(value[kind])
+                literal = True
             start, done = value.start(kind) if start is None else start, value.end(kind)
             at = value.end()
             if not (more := JOINED.match(text, at)):
                 break
             at = more.end()
         if parts:
-            constants[name] = "".join(parts)
-            yield name, constants[name], start, done
+            origins = list(dict.fromkeys(origins))
+            constants[name] = "".join(parts), origins + [(start, done)] * literal
+            yield name, constants[name][0], [(start, done), *origins]
 
 
 def secrecy(name: str, value: str) -> float:
@@ -88,7 +95,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
         found += [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    found += [(a, "literal", b) for name, value, a, b in assignments(text) if secrecy(name, value) >= THRESHOLD]
+    found += {(a, "literal", b) for name, value, spans in assignments(text) if secrecy(name, value) >= THRESHOLD for a, b in spans}
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
@@ -97,7 +104,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Kinds: ``assign`` (a telling name with a value of 12 or more characters), ``access`` (AKIA keys),
     ``hex`` (16 or more hexadecimal digits) and ``literal`` (a value that an assignment gives to a
-    sensitive name, judged by ``secrecy``).  Null and empty texts have no spans, repeated rows are
+    sensitive name, judged by ``secrecy``, and the literals of constants in it).  Null and empty texts have no spans, repeated rows are
     each scanned, an empty table gives no rows, and other columns are ignored.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
