@@ -116,14 +116,20 @@ def fit(rows: list[tuple[str | None, int]]) -> ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on up to ``sample`` labelled documents of each class; null labels and texts are left out."""
+    """Fit on up to ``sample`` labelled documents of each class; null labels and texts are left out.
+
+    Where that takes a larger share of one class, the constant is corrected to the ratio of all labels.
+    """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     chosen = known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).unionAll(
         known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").collect()
     rows = sorted((r.doc_id, r.text, r.toxic) for r in rows)
     by_class = [[(t, y) for _, t, y in rows if y == k] for k in (0, 1)]
-    return fit([*by_class[0], *by_class[1]])
+    model = fit([*by_class[0], *by_class[1]])
+    times = {r.toxic: max(r["count"] / sample, 1) for r in known.groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    model.weights[0] += math.log(times.get(1, 1) / times.get(0, 1))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
