@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from toxgrade.operators.training import ModelConfig
 from toxgrade.plans import streams
 from toxgrade.schemas import FLAGS
-from toxgrade.streaming import consume, progress, retrain
+from toxgrade.streaming import consume, numbering, progress, retrain
 
 SCHEMA = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
                     ("partition", pa.int32()), ("offset", pa.int64()),
@@ -120,22 +120,18 @@ def test_an_interrupted_cut_repeats_nothing(spark, monkeypatch):
     topic_dir = tempfile.mkdtemp(prefix="topic-")
     _write_files(topic_dir, [recs[:7]])
     store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
-    write = consume.write_text_file
-
-    def stop_at(name):
-        def stopping(spark, path, *args, **kwargs):
-            if name in path:
-                raise RuntimeError("stopped for the test")
-            write(spark, path, *args, **kwargs)
-        monkeypatch.setattr(consume, "write_text_file", stopping)
-
-    for name in ("_state", "snapshot_"):
-        stop_at(name)
-        with pytest.raises(RuntimeError):
-            streams.consume_topic(spark, topic_dir, store, 3)
-        if name == "_state":
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    # before a run of records counts, before any CSV, and after the CSVs but before their manifests
+    for module, name in ((numbering, "write_text_file"), (consume, "write_csv"), (consume, "rename")):
+        with monkeypatch.context() as patched:
+            patched.setattr(module, name, stop)
+            with pytest.raises(RuntimeError):
+                streams.consume_topic(spark, topic_dir, store, 3)
+        if name == "write_text_file":
             pq.write_table(pa.Table.from_pylist(recs[7:], schema=SCHEMA), f"{topic_dir}/part-later.parquet")
-    monkeypatch.setattr(consume, "write_text_file", write)
     numbered, k = streams.consume_topic(spark, topic_dir, store, 3)
     assert sorted(r.seq for r in numbered.collect()) == list(range(10)) and k == 3
     assert consume.read_snapshot_csv(spark, store).groupBy("batch_number").count().orderBy("batch_number").collect() == [
@@ -153,7 +149,23 @@ def test_snapshots_published_while_streaming(spark):
     assert [(m.batch_number, m.rows) for m in manifests] == [(1, 3), (2, 6), (3, 9)]
 
 
-def test_late_partition_renumbers_into_a_new_generation(spark):
+def _check_sets(spark, store, step):
+    """Every set's CSVs and manifests agree, and its snapshots are nested; returns each set's last snapshot."""
+    whole = {}
+    for m in consume.read_manifests(spark, store).orderBy("set_number", "batch_number").collect():
+        records = consume.manifest_records(spark, m.asDict()).orderBy("seq").collect()
+        assert [r.seq for r in records] == list(range(m.batch_number * step)) and m.rows == len(records)
+        assert (records[-1].partition, records[-1].offset) == (m.last_partition, m.last_offset)
+        assert m.csv_path.endswith(f"/snapshot_{m.batch_number:09d}.csv") and os.path.isfile(m.csv_path)
+        texts = [r.comment_text for r in records]
+        csv = consume.read_snapshot_csv(spark, store, m.set_number).where(F.col("batch_number") == m.batch_number)
+        assert sorted(r.comment_text for r in csv.collect()) == sorted(texts)
+        assert texts[:len(whole.get(m.set_number, []))] == whole.get(m.set_number, [])
+        whole[m.set_number] = texts
+    return whole
+
+
+def test_late_partition_publishes_a_new_set(spark):
     # partition 1 is consumed first, partition 0 arrives later and sorts before it
     late = [_record(i, f"first partition {i}", partition=0) for i in range(4)]
     early = [_record(i, f"second partition {i}", partition=1) for i in range(5)]
@@ -161,19 +173,41 @@ def test_late_partition_renumbers_into_a_new_generation(spark):
     store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
     _write_files(topic_dir, [early])
     streams.consume_topic(spark, topic_dir, store, 2)
+    first = _check_sets(spark, store, 2)
+    files = {p: os.stat(p).st_mtime_ns for p in [m.csv_path for m in consume.read_manifests(spark, store).collect()]}
     pq.write_table(pa.Table.from_pylist(late, schema=SCHEMA), f"{topic_dir}/late.parquet")
     numbered, k = streams.consume_topic(spark, topic_dir, store, 2)
     order = [(r.partition, r.offset) for r in numbered.orderBy("seq").collect()]
     assert order == [(0, i) for i in range(4)] + [(1, i) for i in range(5)]
     assert sorted(r.seq for r in numbered.collect()) == list(range(9)) and k == 4
-    state = consume._read_state(spark, store)
-    assert state["gen"] == 1 and state["rows"] == 9
-    # appending in order afterwards extends the same generation
+    sets = _check_sets(spark, store, 2)
+    assert sets[1] == first[1] and len(sets[2]) == 8 and files == {p: os.stat(p).st_mtime_ns for p in files}
+    # records that only follow the published ones make the set grow, also within an earlier unpublished rest
     pq.write_table(pa.Table.from_pylist([_record(5, "later", partition=1)], schema=SCHEMA),
                    f"{topic_dir}/later.parquet")
     numbered, k = streams.consume_topic(spark, topic_dir, store, 2)
-    assert consume._read_state(spark, store)["gen"] == 1
     assert [(r.seq, r.partition, r.offset) for r in numbered.orderBy("seq").collect()][-1] == (9, 1, 5)
+    assert k == 5 and sorted(_check_sets(spark, store, 2)) == [1, 2]
+    current = consume.snapshot_sets(spark, store).where("current").orderBy("batch_number").collect()
+    assert [(r.set_number, r.batch_number, r.rows) for r in current] == [(2, i, 2 * i) for i in range(1, 6)]
+
+
+def test_records_are_numbered_once(spark):
+    # made-up comments of two interleaved partitions, then one that was held up within its partition
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    sizes, held_up = [], _record(3, "held up", partition=0)
+    for i, group in enumerate([range(0, 3), range(4, 8), range(8, 9)]):
+        records = [_record(o, f"{p}:{o}", partition=p) for p in (0, 1) for o in group]
+        pq.write_table(pa.Table.from_pylist(records, schema=SCHEMA), f"{topic_dir}/part-{i}.parquet")
+        streams.consume_topic(spark, topic_dir, store, 100)
+        sizes.append(spark.read.parquet(f"{store.numbered}/runs").count())
+    assert sizes == [6, 14, 16]
+    pq.write_table(pa.Table.from_pylist([held_up], schema=SCHEMA), f"{topic_dir}/part-held.parquet")
+    numbered, _ = streams.consume_topic(spark, topic_dir, store, 100)
+    got = [(r.seq, r.partition, r.offset) for r in numbered.orderBy("seq").collect()]
+    assert got == [(i, *po) for i, po in enumerate(sorted([(0, 3)] + [(p, o) for p in (0, 1) for o in (*range(3), *range(4, 9))]))]
+    assert spark.read.parquet(f"{store.numbered}/runs").count() == 16 + 1 + 5
 
 
 def test_retry_after_a_lost_run_row_reuses_the_saved_model(spark):
@@ -185,10 +219,11 @@ def test_retry_after_a_lost_run_row_reuses_the_saved_model(spark):
     _write_files(topic_dir, [recs])
     streams.consume_topic(spark, topic_dir, store, 10)
     config = ModelConfig(num_features=64, max_iter=3)
-    manifest = f"{store.manifests}/snapshot_{1:09d}.json"
-    first = retrain.train_snapshot_model(spark, manifest, f"{store.root}/models", f"{store.root}/lost", config)
+    csv = consume.read_manifests(spark, store).where("batch_number = 1").first()["csv_path"]
+    first = retrain.train_snapshot_model(spark, store, csv, f"{store.root}/models", f"{store.root}/lost", config)
     # the run row went to a table that is then lost; the retry must not train again
-    again = retrain.train_snapshot_model(spark, manifest, f"{store.root}/models", f"{store.root}/runs", config)
+    again = retrain.train_snapshot_model(spark, store, csv, f"{store.root}/models", f"{store.root}/runs", config)
     assert again["model_path"] == first["model_path"]
     saved = [d for d in os.listdir(f"{store.root}/models") if d.startswith("Logistic_Regression_")]
     assert len(saved) == 1
+    assert again["examples"] and all(e[0] == e[0].strip() and e[1] in (0.0, 1.0) for e in again["examples"])

@@ -8,7 +8,7 @@ exported listing table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MODEL_PREFIX = "Logistic_Regression_"
@@ -25,6 +25,11 @@ def _parts(listing: DataFrame, root: str = "models") -> DataFrame:
         "*", parts.getItem(1).alias("_name"), F.size(parts).alias("_depth"))
 
 
+def saved_at(timestamp: Column) -> Column:
+    """The save time (UTC) in a model's name."""
+    return F.try_to_timestamp(F.concat(timestamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+
+
 def model_catalog(listing: DataFrame, root: str = "models", prefix: str = MODEL_PREFIX) -> DataFrame:
     """Model directories directly below the root, numbered v1.0, v1.1, ... in save order.
 
@@ -42,7 +47,7 @@ def model_catalog(listing: DataFrame, root: str = "models", prefix: str = MODEL_
         F.concat(F.lit("v1."), (F.row_number().over(order) - 1).cast("string")).alias("version"),
         F.concat(F.lit(root + "/"), F.col("_name")).alias("path"),
         "timestamp",
-        F.try_to_timestamp(F.concat("timestamp", F.lit("Z")), F.lit("yyyyMMdd_HHmmssX")).alias("saved_at"))
+        saved_at(F.col("timestamp")).alias("saved_at"))
 
 
 def catalog_table(listing: DataFrame, root: str = "models", prefix: str = MODEL_PREFIX) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from toxgrade.functions.text import (CLEAN_COL, FEATURES_COL, FILTERED_COL, RAW_FEATURES_COL,
                                      TEXT_COL, WORDS_COL, hashing_stage, normalizer_stage,
                                      stop_words_stage, tokenizer_stage)
+from toxgrade.operators import cards
 from toxgrade.operators.evaluate import evaluate
 from toxgrade.session import (default_parallelism, list_dir, path_exists, read_text_file, rename,
                               write_text_file)
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 
 MODEL_NAME = "Logistic_Regression"
 LABEL = "toxicity_level"
+#: Held-out rows kept with each run.
+EXAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,19 @@ def fit(train: DataFrame, config: ModelConfig = DEFAULT_CONFIG, partitions: int
         rows.unpersist()
 
 
+def fit_penalties(train: DataFrame, penalties: list[float], config: ModelConfig = DEFAULT_CONFIG) -> dict[float, PipelineModel]:
+    """One model for each regularisation strength; features and their idf are fitted once for all."""
+    rows = train.select(config.text_col, config.label_col).repartition(default_parallelism(train.sparkSession)).persist()
+    *stages, classifier = build_pipeline(config).getStages()
+    features = Pipeline(stages=stages).fit(rows)
+    ready = features.transform(rows).select(config.label_col, classifier.getFeaturesCol()).persist()
+    try:
+        return {p: PipelineModel([*features.stages, classifier.copy({classifier.regParam: p}).fit(ready)]) for p in penalties}
+    finally:
+        ready.unpersist()
+        rows.unpersist()
+
+
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """keep + prediction (arg-max class) + probability (softmax of the linear scores)."""
     scored = model.transform(df)
@@ -182,6 +198,28 @@ def save_model(model: PipelineModel, models_dir: str, name: str = MODEL_NAME,
     return final, when
 
 
+def train_and_save(train: DataFrame, test: DataFrame, models_dir: str, config: ModelConfig = DEFAULT_CONFIG,
+                   name: str = MODEL_NAME, at: dt.datetime | None = None, marker: dict | None = None) -> dict:
+    """Fit on ``train``, save the model with its card, and evaluate the saved model on ``test``.
+
+    Returns train_rows, test_rows, accuracy, weighted_f1 (null without test rows), saved_on,
+    model_path, card_text and up to five held-out examples (text, level, prediction).  If a model
+    with this ``marker`` is saved already, an earlier attempt stopped after that, and its model is used.
+    """
+    spark = train.sparkSession
+    saved = find_saved_run(spark, models_dir, marker) if marker else None
+    path, when = saved or save_model(fit(train, config), models_dir, name, at, marker)
+    scored = score(load_model(path), test, [config.text_col, config.label_col])
+    metrics = evaluate(scored, config.label_col)
+    text = cards.card_string(name, when, metrics["accuracy"] or 0.0, metrics["weighted_f1"] or 0.0)
+    if not path_exists(spark, f"{path}/README.txt"):
+        cards.write_card(spark, path, text)
+    examples = scored.select(config.text_col, config.label_col, "prediction").take(EXAMPLES)
+    return {"train_rows": train.count(), "test_rows": metrics["rows"], "accuracy": metrics["accuracy"],
+            "weighted_f1": metrics["weighted_f1"], "saved_on": when.replace(tzinfo=dt.timezone.utc), "model_path": path,
+            "card_text": text, "examples": [tuple(e) for e in examples]}
+
+
 def find_saved_run(spark: SparkSession, models_dir: str, marker: dict) -> tuple[str, dt.datetime] | None:
     """A model already saved with exactly this ``marker`` (see ``save_model``), if any."""
     for entry in list_dir(spark, models_dir):
