@@ -156,3 +156,10 @@ def test_outlying_copies_meet_in_large_buckets(spark, monkeypatch, part):
     monkeypatch.setattr(near_dedup, "PART", part)
     got = near_dedup.near_duplicates(_frame(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
     assert len(got) == 83 and {r.class_id for r in got} == {0}
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "a line that repeats\nb", 5, "x", None), (2, "a line that repeats\nc", 6, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, _keep INT, keep STRING, n_lines INT")
+    out = line_dedup.drop_lines(docs, line_dedup.keep_first_lines(docs))
+    assert sorted(tuple(r) for r in out.collect()) == [rows[0], (2, "c", 6, None, 7)] and out.schema == docs.schema

@@ -24,7 +24,7 @@ TOP = 2000
 BREAK = b"."
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 #: Bytes of text whose phrases are counted at once.
-STEP = 4 << 20
+STEP = 1 << 20
 #: Bits of the map of frequent word pairs that each task gets: 8 MB, whatever the corpus.
 MAP_BITS = 1 << 26
 #: Groups that the phrases of one language are ranked in before they meet.

@@ -112,9 +112,10 @@ def _viterbi(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     texts = np.argsort(-length, kind="stable")
     first = bounds[:-1][texts]
     alive = np.searchsorted(-length[texts], -np.arange(int(length.max(initial=0))), "left")
-    came = np.zeros(scores.shape, np.int8)
+    kind = np.min_scalar_type(scores.shape[1])
+    came = np.zeros(scores.shape, kind)
     best = np.zeros((len(texts), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=kind)
     for t, n in enumerate(alive.tolist()):
         at, now = first[:n] + t, best[:n]
         top = now.argmax(axis=1)
@@ -123,7 +124,7 @@ def _viterbi(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         came[at] = np.where(stay, own, top[:, None])
         now = np.where(stay, now, change[:, None]) + scores[at]
         best[:n] = now - now.max(axis=1, keepdims=True)
-    out, state = np.zeros(len(scores), np.int8), best.argmax(axis=1).astype(np.int8)
+    out, state = np.zeros(len(scores), kind), best.argmax(axis=1).astype(kind)
     for t in range(len(alive) - 1, -1, -1):
         n = alive[t]
         at = first[:n] + t

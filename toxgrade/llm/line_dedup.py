@@ -112,21 +112,21 @@ def kept_lines(bitmap: bytes, n_lines: int) -> np.ndarray:
 
 def drop_lines(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """``docs`` with the lines that ``marks``, from ``keep_first_lines``, keeps; a null text gets empty."""
-    marks = marks.select(F.col("doc_id").alias("_id"), "was", F.col("n_lines").alias("_lines"),
-                         F.col("keep").alias("_keep")).dropDuplicates(["_id", "was"])
-    was = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    marked = docs.join(marks, docs["doc_id"].eqNullSafe(F.col("_id")) & (was == marks["was"])).select(
-        *(docs[c] for c in docs.columns), "_lines", "_keep")
+    marks = marks.dropDuplicates(["doc_id", "was"])
+    # the row travels as one column, so no name of its own can clash
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    same = rows["row"]["doc_id"].eqNullSafe(marks["doc_id"]) & (F.xxhash64(F.coalesce(rows["row"]["text"], F.lit(""))) == marks["was"])
+    marked = rows.join(marks, same).select("row", "n_lines", "keep")
     names = docs.columns
     at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.columns
+            columns = batch["row"].flatten()
             texts = [(t or "").split("\n") for t in columns[at].to_pylist()]
-            kept = map(kept_lines, columns[-1].to_pylist(), columns[-2].to_pylist())
+            kept = map(kept_lines, batch["keep"].to_pylist(), batch["n_lines"].to_pylist())
             columns[at] = pa.array(["\n".join(x for x, k in zip(t, keep.tolist()) if k) for t, keep in zip(texts, kept)], pa.string())
-            yield pa.record_batch(columns[:-2], names=names)
+            yield pa.record_batch(columns, names=names)
 
     return marked.mapInArrow(cut, docs.schema)
 

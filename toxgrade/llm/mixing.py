@@ -15,6 +15,8 @@ WEIGHTS = (3, 1, 2)
 BUDGET, MOST_COPIES = 1.5, 2
 #: Parts into which keys are dealt; only the part where a budget ends is put in exact order.
 BINS = 1 << 12
+#: Sources up to which their plan is sent to every task: about 10 MB.
+MOST_SENT = 100_000
 
 
 def text_quality(text: Column) -> Column:
@@ -87,7 +89,13 @@ def mixing_plan(rows: DataFrame, **shares) -> DataFrame:
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """``rows`` with their source's size and target, and the copies of each document in the mix."""
+    """``rows`` with their source's size and target, and the copies of each document in the mix.
+
+    The plan has one row for each source.  Unless there are very many, every task gets it, so that
+    neither the texts move nor a large source meets in one place.
+    """
+    plan = cut_lineage(plan)
+    plan = F.broadcast(plan) if plan.count() <= MOST_SENT else plan
     bin = F.floor(F.col("key") * BINS)
     more = (bin < F.col("end_bin")) | ((bin == F.col("end_bin")) & (F.col("key") <= F.coalesce("end_key", F.lit(-1.0))))
     copies = F.col("epochs") + F.coalesce(more, F.lit(False)).cast("int")

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from hashlib import sha256
 
 import pyarrow as pa
@@ -45,46 +46,88 @@ def _name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """(name, value, spans) of each assigned literal; names of earlier constants are resolved.
+@dataclass(eq=False)
+class Value:
+    """What is known of an assigned value without its text, which joined constants can make huge."""
 
-    Quoted literals may be joined by ``+``.  The first span is that of the assigned expression, without
-    outer quotes; the others are those of the literals that its constants were given.
+    length: int = 0
+    counts: Counter = field(default_factory=Counter)
+    placeholder: bool = False
+    literal: tuple[int, int] | None = None
+    parts: list[Value] = field(default_factory=list)
+
+    def add_text(self, text: str) -> None:
+        self.length += len(text)
+        self.counts.update(text)
+        self.placeholder |= bool(PLACEHOLDERS.search(text))
+
+    def add(self, part: Value) -> None:
+        self.length += part.length
+        self.counts.update(part.counts)
+        self.placeholder |= part.placeholder
+        self.parts.append(part)
+        if self.length >> 64:  # doubled over and over; only the proportions matter from here
+            self.counts = Counter({c: n >> 32 for c, n in self.counts.items()})
+            self.length = self.counts.total()
+
+
+def assignments(text: str) -> Iterator[tuple[str, Value, tuple[int, int]]]:
+    """(name, value, span) of each assigned literal; names of earlier constants are resolved.
+
+    Quoted literals may be joined by ``+``.  The span is that of the assigned expression, without outer
+    quotes; the literals of the constants in it are found through the value's parts.
     """
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    constants: dict[str, Value] = {}
     done = 0
     for operator in OPERATOR.finditer(text):
         if operator.start() < done or not (name := _name_before(text, operator.start())):
             continue
-        parts, origins, literal, start, at = [], [], False, None, operator.end()
+        made, literal, start, at = Value(), False, None, operator.end()
         while value := VALUE.match(text, at):
             kind = value.lastindex
             if kind == 3 and value[kind] in constants:
-                parts.append(constants[value[kind]][0])
-                origins += constants[value[kind]][1]
+                made.add(constants[value[kind]])
             else:
-                parts.append(value[kind])
+                made.add_text(value[kind])
                 literal = True
             start, done = value.start(kind) if start is None else start, value.end(kind)
             at = value.end()
             if not (more := JOINED.match(text, at)):
                 break
             at = more.end()
-        if parts:
-            origins = list(dict.fromkeys(origins))
-            constants[name] = "".join(parts), origins + [(start, done)] * literal
-            yield name, constants[name][0], [(start, done), *origins]
+        if start is not None:
+            made.literal = (start, done) if literal else None
+            constants[name] = made
+            yield name, made, (start, done)
 
 
-def secrecy(name: str, value: str) -> float:
+def secrecy(name: str, value: Value) -> float:
     """How likely an assigned value is a secret: a sensitive name, then length, variety and mixture."""
     parts = {p.lower() for p in NAME_PART.findall(name)} | {name.lower().replace("_", "").replace("-", "")}
     by_name = sum(SENSITIVE_NAMES.get(p, 0) for p in parts)
-    if by_name < 2 or len(value) < 8 or PLACEHOLDERS.search(value) or any(c.isspace() for c in value):
+    if by_name < 2 or value.length < 8 or value.placeholder or any(c.isspace() for c in value.counts):
         return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(by_name, 4) + (classes - 1) + (bits - 3) + (len(value) >= 16)
+    bits = -sum(n / value.length * math.log2(n / value.length) for n in value.counts.values() if n / value.length)
+    letters = "".join(value.counts)
+    classes = sum(bool(re.search(c, letters)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+    return min(by_name, 4) + (classes - 1) + (bits - 3) + (value.length >= 16)
+
+
+def assigned_secrets(text: str) -> set[tuple[int, int]]:
+    """Spans of values that sensitive names get, and of the literals behind the constants in them."""
+    found, seen = set(), set()
+    for name, value, span in assignments(text):
+        if secrecy(name, value) < THRESHOLD:
+            continue
+        found.add(span)
+        left = list(value.parts)
+        while left:  # each constant is followed once, however many secrets share it
+            part = left.pop()
+            if id(part) not in seen:
+                seen.add(id(part))
+                found |= {part.literal} - {None}
+                left += part.parts
+    return found
 
 
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
@@ -95,7 +138,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
         found += [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    found += {(a, "literal", b) for name, value, spans in assignments(text) if secrecy(name, value) >= THRESHOLD for a, b in spans}
+    found += [(a, "literal", b) for a, b in assigned_secrets(text)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
