@@ -23,8 +23,7 @@ LEAST_SHARE = 0.5
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``ids``; null is an id like others."""
-    ids = ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    return docs.alias("d").join(ids.select("doc_id").distinct().alias("kept"), F.expr("d.doc_id <=> kept.doc_id"), "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

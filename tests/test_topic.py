@@ -212,7 +212,18 @@ def test_arrival_time_keeps_partition_order(spark):
 def test_exactly_one_json_object(spark):
     # made-up bodies: text after the object, a second object, and an integer beyond 64 bits
     texts = ['{"a":1}', ' {"a":NaN}\n', '{"a":1}}', '{"a":1} {"b":1}', '{"a":1},{"b":1}', '[{"a":1}]', '{"a":99999999999999999999}']
-    rows = with_parsed_object(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING"), "t", "o")
+    rows = with_parsed_object(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING"), "t", "o", ("a",))
     got = rows.select("i", F.col("o").isNotNull().alias("ok"), kind(field(F.col("o"), "a")).alias("kind")).orderBy("i").collect()
     assert [r.ok for r in got] == [True, True, False, False, False, False, True]
     assert got[6].kind == "integer"
+
+
+def test_objects_that_repeat_a_key_keep_its_last_value(spark):
+    values = {'{"comment_text":"a","comment_text":"b","toxic":0,"toxic":1.0}': (None, "b", 1),
+              '{"toxic":0,"toxic":1,"other":{"x":1,"x":2}}': (None, None, 1), '{"toxic":1,"toxic":NaN}': (None, None, None),
+              '{"toxic":0,"toxic":1} {}': ("not_json_object", None, None), '{"toxic":0,"toxic":1},{"toxic":0}': ("not_json_object", None, None),
+              '{"toxic":0,"toxic":1}],[{"toxic":0}': ("not_json_object", None, None)}
+    df = decode_payloads(spark.createDataFrame([(v.encode(),) for v in values], "value BINARY"))
+    assert {r.value.decode(): (r.reason, r.comment_text, r.toxic) for r in df.collect()} == values
+    bodies = spark.createDataFrame([('{"text":1,"text":"b"}',), ('{"comments":["a"],"comments":["c",1]}',)], "body STRING")
+    assert {(r._b.text, r._b.text_ok, r._b.comments_ok) for r in request_bodies(bodies).collect()} == {("b", True, False), (None, False, False)}

@@ -32,23 +32,35 @@ def nan_as_null(text: Column) -> Column:
     return F.when(text.contains("NaN"), F.array_join(F.flatten(pieces), "")).otherwise(text)
 
 
-def with_parsed_object(df: DataFrame, text_col: str, out_col: str, keys_col: str | None = None) -> DataFrame:
+def _with_last_values(text: Column, fields: tuple[str, ...]) -> Column:
+    """One JSON object that repeats keys, as a VARIANT of its ``fields`` with their last values.
+
+    The variant parser refuses repeated keys; the typed reader keeps the last of each.
+    """
+    columns = "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{columns}>")
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {columns}")
+    return F.when((F.size(listed) == 1) & held["v"].isNotNull(), F.try_parse_json(F.to_json(held["v"])))
+
+
+def with_parsed_object(df: DataFrame, text_col: str, out_col: str, fields: tuple[str, ...], keys_col: str | None = None) -> DataFrame:
     """Add ``out_col``: a VARIANT when the text is exactly one JSON object (surrounding white
-    space allowed, bare NaN meaning null), else null; optionally its keys in ``keys_col``."""
-    fixed = df.withColumn("_json_fixed", nan_as_null(F.col(text_col)))
-    parsed = fixed.withColumn("_json_v", F.try_parse_json("_json_fixed")).withColumn(
+    space allowed, bare NaN meaning null), else null; optionally its keys in ``keys_col``.
+
+    Of a key that occurs several times the last value counts; such an object holds ``fields`` only."""
+    fixed = df.withColumn("_json_fixed", nan_as_null(F.col(text_col))).withColumn(
         "_json_stripped", F.trim("_json_fixed", F.lit(" \t\n\r")))
     # the parser stops after one value; inside a list of one and inside an object, what follows shows
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "_json_fixed", F.lit("]"))), "$", "array<variant>")
-    held = F.try_parse_json(F.concat(F.lit('{"v":'), "_json_fixed", F.lit("}")))
-    one_object = (F.col("_json_stripped").startswith("{") & F.col("_json_stripped").endswith("}")
-                  & (F.size(listed) == 1) & held.isNotNull()
-                  & F.schema_of_variant("_json_v").startswith("OBJECT"))
-    out = parsed.withColumn(out_col, F.when(one_object, F.col("_json_v")))
+    parsed = fixed.withColumn("_json_v", F.try_parse_json(F.concat(F.lit('{"v":'), "_json_fixed", F.lit("}")))).withColumn(
+        "_json_n", F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "_json_fixed", F.lit("]"))), "$", "array<variant>")))
+    braces = F.col("_json_stripped").startswith("{") & F.col("_json_stripped").endswith("}")
+    one_object = braces & (F.col("_json_n") == 1) & F.col("_json_v").isNotNull()
+    out = parsed.withColumn(out_col, F.when(one_object, F.try_variant_get("_json_v", "$.v", "variant"))
+                            .when(braces & F.col("_json_v").isNull(), _with_last_values(F.col("_json_fixed"), fields)))
     if keys_col:
         out = out.withColumn(keys_col, F.when(F.col(out_col).isNotNull(),
                                               F.json_object_keys("_json_fixed")))
-    return out.drop("_json_fixed", "_json_v", "_json_stripped")
+    return out.drop("_json_fixed", "_json_v", "_json_n", "_json_stripped")
 
 
 def field(v: Column, name: str) -> Column:

@@ -41,7 +41,7 @@ def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     names = list(df.columns)
     text = df.withColumn("_p_text", F.col(value_col).cast("string"))
-    parsed = with_parsed_object(text, "_p_text", "_p_obj", "_p_keys")
+    parsed = with_parsed_object(text, "_p_text", "_p_obj", PAYLOAD_FIELDS, "_p_keys")
     fields = parsed.select("*", *[field(F.col("_p_obj"), f).alias(f"_p_v_{f}") for f in PAYLOAD_FIELDS])
     kinds = fields.select("*", *[kind(F.col(f"_p_v_{f}")).alias(f"_p_k_{f}") for f in PAYLOAD_FIELDS])
     value = F.col(value_col)
@@ -73,7 +73,7 @@ def request_bodies(df: DataFrame, body_col: str = "body", out_col: str = "_b") -
     is_object, text (when a string), text_ok, comments (when a list of strings), comments_ok.
     Extra fields are ignored."""
     names = list(df.columns)
-    parsed = with_parsed_object(df, body_col, "_r_obj")
+    parsed = with_parsed_object(df, body_col, "_r_obj", ("text", "comments"))
     fields = parsed.select("*", field(F.col("_r_obj"), "text").alias("_r_text"),
                            field(F.col("_r_obj"), "comments").alias("_r_comments"),
                            F.try_variant_get("_r_obj", "$.comments", "array<variant>").alias("_r_elems"))
