@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from toxgrade.llm import line_dedup, near_dedup, repeats, substring_dedup, suffix_dedup
@@ -17,7 +18,7 @@ def rows():
     rng = random.Random(7)
     words = ["".join(rng.choice("abcdé") for _ in range(rng.randint(1, 6))) for _ in range(60)]
     passage = " ".join(rng.choice(words) for _ in range(40))
-    texts = [None, "", " \n ", "x", "ab" * 300, "ab" * 200, passage, passage, "Same line here\n" * 3, " same LINE here\nother"]
+    texts = [None, "", " \n ", "x", "ab" * 300, "ab" * 200, "=" * 3000, "x" + "=" * 5000 + "abc" * 900, "- " * 900, "abc" * 700 + "- " * 30, passage, passage, "Same line here\n" * 3, " same LINE here\nother"]
     for i in range(60):
         parts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 80)))]
         parts.insert(rng.randint(0, 1), passage[rng.randint(0, 60):]) if i % 3 else None
@@ -97,6 +98,15 @@ def test_repeated_lines(spark, rows, small_blocks):
         assert r.kept_sha256 == sha256(kept.encode()).hexdigest()
 
 
+def test_periodic_text_is_one_stretch():
+    """Made-up padding of 5 MB takes a few runs, whatever its period."""
+    for unit in (b"=", b"ab", b"0123456789"):
+        text = np.frombuffer(unit * ((5 << 20) // len(unit)), np.uint8)
+        runs = repeats.runs_of(text, np.array([0, len(text)]), np.array([1]), 50, 20)
+        assert len(runs.key) < 30
+        assert (runs.count * (runs.copies + 1)).sum() == len(text) - 49
+
+
 def test_near_copies(spark):
     rng = random.Random(3)
     rows, classes = [], {}

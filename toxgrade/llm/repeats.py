@@ -11,7 +11,8 @@ and only neighbourhoods of anchors that occur twice can hold a repeat.  The work
 4. the repeated windows return to the block, which cuts its documents.
 
 Since a block sends a stretch that it holds many times only once, a passage found in a large part
-of the corpus never gathers in one task.
+of the corpus never gathers in one task.  Periodic text, such as a long line of one character, is one
+stretch and the number of copies that follow it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from toxgrade.llm.blocks import in_blocks, pack, read_block, spans, table_of, text_bytes, unpack
@@ -42,6 +44,7 @@ class Runs:
     start: np.ndarray   # first window
     count: np.ndarray   # number of windows
     doc: np.ndarray     # id of the document, for order
+    copies: np.ndarray  # how often the same windows follow at once
 
     def take(self, which: np.ndarray) -> Runs:
         return Runs(*(getattr(self, f)[which] for f in self.__dataclass_fields__))
@@ -83,6 +86,21 @@ def _least(h: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return h, at
 
 
+def _follow(symbols: np.ndarray, window: int, key: np.ndarray, start: np.ndarray, count: np.ndarray,
+            offset: np.ndarray) -> np.ndarray:
+    """Whether each run has the same windows as the one that ends where it starts."""
+    same = np.zeros(len(key), bool)
+    same[1:] = ((key[1:] == key[:-1]) & (count[1:] == count[:-1]) & (offset[1:] == offset[:-1])
+                & (start[1:] == start[:-1] + count[:-1]))
+    for period in np.unique(count[same]).tolist():
+        at = np.flatnonzero(same & (count == period))
+        low, high = start[at[0]], start[at[-1]] + period + window - 1
+        differ = np.zeros(high - low + 1, np.int32)
+        np.cumsum(symbols[low:high] != symbols[low - period:high - period], out=differ[1:])
+        same[at] = differ[start[at] - low + period + window - 1] == differ[start[at] - low]
+    return same
+
+
 def runs_of(symbols: np.ndarray, bounds: np.ndarray, doc: np.ndarray, window: int, seed: int) -> Runs:
     """The windows of all documents by anchor; ``bounds`` has each document's start, and the end."""
     parts = []
@@ -98,11 +116,12 @@ def runs_of(symbols: np.ndarray, bounds: np.ndarray, doc: np.ndarray, window: in
         first = np.flatnonzero(new)
         stop = whole.copy()
         stop[:-1] &= new[1:] | ~whole[1:]
-        parts.append((least[first], at[first].astype(np.int64) + a, first + a,
-                      np.flatnonzero(stop) - first + 1))
-    key, anchor, start, count = ((np.concatenate(x) for x in zip(*parts)) if parts else
-                                 (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
-    return Runs(key, anchor, start, count, doc[np.searchsorted(bounds, start, "right") - 1])
+        key, anchor, count = least[first], at[first].astype(np.int64), np.flatnonzero(stop) - first + 1
+        own = np.flatnonzero(~_follow(part, window, key, first, count, anchor - first))
+        parts.append((key[own], anchor[own] + a, first[own] + a, count[own], np.diff(own, append=len(key)) - 1))
+    key, anchor, start, count, copies = ((np.concatenate(x) for x in zip(*parts)) if parts else
+                                         (np.zeros(0, t) for t in (np.uint64, *[np.int64] * 4)))
+    return Runs(key, anchor, start, count, doc[np.searchsorted(bounds, start, "right") - 1], copies)
 
 
 def _group(key: np.ndarray, groups: int) -> np.ndarray:
@@ -123,11 +142,12 @@ def _by(values: np.ndarray):
 def remove_repeats(docs: DataFrame, symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
                    window: int, seed: int, settle: Settle,
                    cut: Callable[[list, list[bytes], np.ndarray, np.ndarray], pa.Table],
-                   schema: str) -> DataFrame:
+                   schema: str, within: bool) -> DataFrame:
     """Apply ``cut`` to every document with the symbols that repeated windows cover.
 
     ``symbols`` turns texts into one array and the bounds of each text in it.  ``cut`` gets ids,
-    texts, bounds and a flag for each symbol, and returns rows of ``schema``.
+    texts, bounds and a flag for each symbol, and returns rows of ``schema``.  ``within`` tells
+    whether a window is also a repeat of one before it in the same document.
     """
     total = text_bytes(docs)
     groups = max(1, math.ceil(total / GROUP_BYTES))
@@ -172,22 +192,25 @@ def remove_repeats(docs: DataFrame, symbols: Callable[[list[bytes]], tuple[np.nd
         np.add.at(hit, first + number, -1)
         settled = np.concatenate([[0], np.cumsum(np.cumsum(hit) > 0)])
         new = settled[runs.start + runs.count] - settled[runs.start] < runs.count
-        runs = runs.take(elsewhere & new)
-        rows = [(block % groups, block, pack(first), pack(number), b"", b"", b"", b"")]
+        every, runs = runs, runs.take(elsewhere & new)
+        rows = [(block % groups, block, pack(first), pack(number), b"", b"", b"", b"", b"")]
+        if (periodic := every.take(every.copies > 0)).key.size:
+            rows.append((block % groups, block, pack(periodic.start), pack(periodic.count), b"", b"", b"", b"",
+                         pack(periodic.copies)))
         for g, i in _by(_group(runs.key, groups)):
             r = runs.take(i)
             text = flat[spans(r.start, r.count + window - 1)]
             rows.append((g, block, pack(r.start), pack(r.count), pack(r.key), pack(r.anchor - r.start),
-                         pack(r.doc), pack(text)))
+                         pack(r.doc), pack(text), b""))
         return table_of(rows, pa.schema(
             [("grp", pa.int64()), ("block", pa.int64()),
-             *((n, pa.binary()) for n in ("start", "count", "key", "anchor", "doc", "text"))]))
+             *((n, pa.binary()) for n in ("start", "count", "key", "anchor", "doc", "text", "copies"))]))
 
     kind = symbols([b""])[0].dtype
 
     def repeats(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        out = [(r["block"], r["start"], r["count"]) for r in rows if not r["key"]]
+        out = [(r["block"], r["start"], r["count"], r["copies"]) for r in rows if not r["key"]]
         if rows := [r for r in rows if r["key"]]:
             cols = {n: unpack([r[n] for r in rows], t) for n, t in (
                 ("start", np.int64), ("count", np.int64), ("key", np.uint64), ("anchor", np.int64),
@@ -197,27 +220,33 @@ def remove_repeats(docs: DataFrame, symbols: Callable[[list[bytes]], tuple[np.nd
             length = cols["count"] + window - 1
             at = np.cumsum(length) - length
             order = np.lexsort((cols["start"], block, cols["doc"]))
-            runs = Runs(cols["key"], at + cols["anchor"], at, cols["count"], cols["doc"]).take(order)
+            runs = Runs(cols["key"], at + cols["anchor"], at, cols["count"], cols["doc"], np.zeros_like(at)).take(order)
             first, number = settle(cols["text"], runs)
             owner = np.searchsorted(at, first, "right") - 1
             first = first - at[owner] + cols["start"][owner]
-            out += [(b, pack(first[i]), pack(number[i])) for b, i in _by(block[owner])]
+            out += [(b, pack(first[i]), pack(number[i]), b"") for b, i in _by(block[owner])]
         return table_of(out, pa.schema(
-            [("block", pa.int64()), ("start", pa.binary()), ("count", pa.binary())]))
+            [("block", pa.int64()), *((n, pa.binary()) for n in ("start", "count", "copies"))]))
 
     def finish(table: pa.Table, found: pa.Table) -> pa.Table:
         ids, _, texts, flat, bounds = load(table)
-        first = unpack(found["start"].to_pylist(), np.int64)
-        number = unpack(found["count"].to_pylist(), np.int64)
-        cover = np.zeros(len(flat) + 1, np.int32)
-        np.add.at(cover, first, 1)
-        np.add.at(cover, first + number + window - 1, -1)
-        return cut(ids, texts, bounds, np.cumsum(cover[:-1]) > 0)
+        follows = pc.greater(pc.binary_length(found["copies"]), 0)
+        start, count = ([unpack(found.filter(f)[n].to_pylist(), np.int64) for f in (pc.invert(follows), follows)]
+                        for n in ("start", "count"))
+        change = np.zeros(len(flat) + 1, np.int32)
+        np.add.at(change, start[0], 1)
+        np.add.at(change, start[0] + count[0], -1)
+        repeated = np.cumsum(change[:-1]) > 0
+        copies = unpack(found.filter(follows)["copies"].to_pylist(), np.int64)
+        for first, n, times in zip(start[1].tolist(), count[1].tolist(), copies.tolist()):
+            repeated[first + n:first + n + n * times] = within or np.tile(repeated[first:first + n], times)
+        sofar = np.concatenate([np.zeros(window, np.int32), np.cumsum(repeated, dtype=np.int32)])
+        return cut(ids, texts, bounds, sofar[window:] > sofar[:-window])
 
     known = (blocks.groupBy("block").applyInArrow(anchors, "grp long, block long, keys binary")
              .groupBy("grp").applyInArrow(shared, "grp long, block long, keys binary"))
     sent = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         neighbourhoods, "grp long, block long, start binary, count binary, key binary, anchor binary, "
-                        "doc binary, text binary")
-    found = sent.groupBy("grp").applyInArrow(repeats, "block long, start binary, count binary")
+                        "doc binary, text binary, copies binary")
+    found = sent.groupBy("grp").applyInArrow(repeats, "block long, start binary, count binary, copies binary")
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(finish, schema)

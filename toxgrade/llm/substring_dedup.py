@@ -105,7 +105,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, digest: bool
 
     return remove_repeats(docs, _words, min_words, min(8, min_words // 2), _settle(min_words),
                           hashed if digest else _cut, "doc_id long, n_words long, n_removed long, "
-                          + ("kept_sha256 string" if digest else "kept binary"))
+                          + ("kept_sha256 string" if digest else "kept binary"), within=True)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ SORTED_AT_ONCE = 1 << 20
 
 def _words(text: np.ndarray, at: np.ndarray, *offsets: int) -> list[np.ndarray]:
     """The eight bytes at each offset after each position, as numbers that sort like the text."""
-    return [text[(at + o)[:, None] + np.arange(8)].view(">u8").ravel() for o in offsets]
+    words = np.ndarray(max(len(text) - 7, 0), ">u8", text, strides=(1,))
+    return [words[at + o].astype(np.uint64) for o in offsets]
 
 
 def _equal_suffixes(text: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
@@ -117,7 +118,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, digest: bool = F
 
     return remove_repeats(docs, _bytes, min_bytes, 20, _settle(min_bytes), hashed if digest else _cut,
                           "doc_id long, n_bytes long, n_removed long, n_spans long, "
-                          + ("kept_sha256 string" if digest else "kept binary"))
+                          + ("kept_sha256 string" if digest else "kept binary"), within=False)
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
