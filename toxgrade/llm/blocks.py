@@ -46,6 +46,17 @@ def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([list(c) for c in zip(*rows)] or [[]] * len(schema), schema=schema)
 
 
+def other_columns():
+    """All columns but the text as the struct ``other``, to go with the text through a Python stage."""
+    return F.struct("*").dropFields("text").alias("other")
+
+
+def as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` out of ``text`` and ``other``."""
+    return found.select(*(F.col("text").cast("string").alias(c) if c.lower() == "text" else F.col("other").getField(c).alias(c)
+                          for c in docs.columns))
+
+
 def pack(values: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxgrade.llm.blocks import pack, unpack
+from toxgrade.llm.blocks import as_before, other_columns, pack, unpack
 from toxgrade.session import cut_lineage
 from toxgrade.sources.tables import read_table
 
@@ -158,7 +158,7 @@ def _search(items: list[tuple[str, bytes]], size: int):
     return run
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10, whole: bool = False) -> DataFrame:
     """Mark the words of each document that lie in ``words`` words in a row of a benchmark item.
 
     A word is a run of digits, letters and non-ASCII characters, with A-Z in lower case.  An item
@@ -169,23 +169,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int =
     Returns doc_id, text (bytes), hits (compressed bits, one for each word; null if there are none)
     and items (sorted ids, as strings, of the items found).  Null texts have no words, null items
     and ids are the empty string, repeated rows are each marked, items that repeat an id are one
-    item, empty tables are allowed, and other columns are ignored.
+    item, empty tables are allowed, and other columns are ignored.  A text of any length is searched
+    whole.  With ``whole``, other (a struct of all other columns) takes the place of doc_id.
     """
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / PHRASE_BYTES))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.col("text").cast("binary").alias("text"))
-    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+    out = docs.select(other_columns() if whole else F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                       F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
     for part in range(parts):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        out = out.mapInArrow(_search([(r[0], bytes(r[1] or b"")) for r in mine], words),
-                             "doc_id long, text binary, hits binary, items array<string>")
+        out = out.mapInArrow(_search([(r[0], bytes(r[1] or b"")) for r in mine], words), out.schema)
         if part < parts - 1:
             out = cut_lineage(out)
     return out
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
+    """The documents without benchmark passages.  Rows keep their columns and are judged one by one."""
+    return as_before(find_benchmark_passages(docs, benchmark, words, whole=True).where("hits is null"), docs)
+
+
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = find_benchmark_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from toxgrade.llm.blocks import pack, unpack
+from toxgrade.llm.blocks import as_before, other_columns, pack, unpack
 from toxgrade.llm.toxicity import held_out
 from toxgrade.sources.tables import read_table
 
@@ -162,7 +163,7 @@ def _label(model: LanguageModel, texts: list[str]) -> list[tuple[str, float, lis
     return out
 
 
-def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, whole: bool = False) -> DataFrame:
     """(doc_id, lang_pred, score, spans) of every document.
 
     A word's script narrows the candidates; its trigrams give each a score; the best path through
@@ -170,7 +171,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the letters and ``score`` is its share of them; ``start`` and ``end`` count characters of the
     text in lower case.  Texts that are null or have no letter are ``und`` with score 0 and no
     spans, ties go to the first language by name, repeated rows are each labelled, an empty table
-    gives no rows, and other columns are ignored.
+    gives no rows, and other columns are ignored.  A text of any length is labelled whole.  With
+    ``whole``, text and other (a struct of all other columns) come along in place of doc_id.
     """
     span = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -184,11 +186,23 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     part, size = [], 0
             found += _label(model, part) if part else []
             lang, score, spans = zip(*found) if found else ((), (), ())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(lang, pa.string()),
-                                   "score": pa.array(score, pa.float64()), "spans": pa.array(spans, span)})
+            came = {n: batch[n] for n in (("text", "other") if whole else ("doc_id",))}
+            yield pa.record_batch(came | {"lang_pred": pa.array(lang, pa.string()),
+                                          "score": pa.array(score, pa.float64()), "spans": pa.array(spans, span)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<lang string, start long, end long>>")
+    rows = docs.select(F.col("text").cast("string").alias("text"),
+                       other_columns() if whole else F.col("doc_id").cast("long").alias("doc_id"))
+    labels = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang string, start long, end long>>")
+    return rows.mapInArrow(label, StructType([*(f for f in rows.schema if whole or f.name == "doc_id"), *labels]))
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, least_share: float) -> DataFrame:
+    """The documents with at least ``least_share`` of their letters in one language of the model.
+
+    Rows keep their columns and are judged one by one; those without a letter go.
+    """
+    found = label_languages(docs, model, whole=True)
+    return as_before(found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_share)), docs)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -216,7 +216,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mates = member.select("id", "n", "hash", "size")
     needed = member.select("id").distinct()
     sequences = cut_lineage(texts.join(needed, "id", "left_semi").mapInArrow(_sequences, "id long, seq binary").dropDuplicates(["id"]))
-    links = sketched.join(first.select("words", F.col("first").alias("b")), "words").select(F.col("id").alias("a"), "b").where("a <> b")
+    # an id stands for its text's first copy, so copies take no part in the search for classes
+    copies = sketched.join(first.select("words", "first"), "words").select("id", "first").distinct()
+    stands = cut_lineage(copies.groupBy("id").agg(F.min("first").alias("first"), F.max("first").alias("last")))
+    links = (copies.join(stands.where("first < last").select("id", F.col("first").alias("a")), "id")
+             .select("a", F.col("first").alias("b")).where("a <> b"))
 
     def align(pairs: DataFrame) -> DataFrame:
         return cut_lineage(
@@ -244,8 +248,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                        .unionAll(_links_in_large_buckets(many, sequences)))
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     ids = ids.withColumn("id", F.coalesce("doc_id", F.lit(NULL_ID)))
-    out = F.coalesce("class_id", "id")
-    return ids.join(found, "id", "left").select("doc_id", F.when(out != NULL_ID, out).alias("class_id"))
+    found = found.select(F.col("id").alias("first"), "class_id")
+    out = F.coalesce("class_id", "first", "id")
+    return ids.join(stands.select("id", "first"), "id", "left").join(found, "first", "left").select("doc_id", F.when(out != NULL_ID, out).alias("class_id"))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
