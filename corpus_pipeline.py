@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxgrade.llm.decontamination import find_benchmark_passages
-from toxgrade.llm.language_id import fit_languages, label_languages
+from toxgrade.llm.decontamination import drop_contaminated
+from toxgrade.llm.language_id import fit_languages, keep_languages
 from toxgrade.llm.line_dedup import drop_lines, keep_first_lines
 from toxgrade.llm.mixing import mix_sources
 from toxgrade.llm.near_dedup import near_duplicates
@@ -28,8 +28,7 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mostly in one of the languages that the corpus names."""
-    found = label_languages(docs, fit_languages(docs))
-    return _keep(docs, found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)))
+    return keep_languages(docs, fit_languages(docs), LEAST_SHARE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return _keep(docs, find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where("hits is null"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
