@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxgrade.functions.text import (CLEAN_COL, DEFAULT_BUCKETS, FILTERED_COL, RAW_FEATURES_COL,
@@ -67,17 +67,28 @@ def term_frequencies(df: DataFrame, keep: list[str], num_features: int = DEFAULT
 
 def idf_table(train_docs: DataFrame, num_features: int = DEFAULT_BUCKETS,
               text_col: str = TEXT_COL) -> tuple[DataFrame, int]:
-    """Document frequency and idf = ln((m + 1) / (df + 1)) of every bucket seen in training.
+    """(bucket, doc_freq, idf, std) of every bucket seen in training, in one pass over the texts.
 
-    Each row of ``train_docs`` is one document (copies count separately).
+    idf is ln((m + 1) / (df + 1)); std is the sample standard deviation of the TF-IDF weight.  A
+    bucket's weights are its term counts times one idf, so sums of counts and of their squares are
+    enough.  Each row of ``train_docs`` is one document (copies count separately).
     Returns the table (at most ``num_features`` rows) and m.
     """
     docs = train_docs.select(text_col).withColumn("_doc", F.monotonically_increasing_id())
     m = docs.count()
     tf = term_frequencies(docs, ["_doc"], num_features, text_col)
-    table = (tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    table = (tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("_s"),
+                                      F.sum(F.col("tf") * F.col("tf")).alias("_q"))
              .withColumn("idf", F.log((F.lit(m) + 1) / (F.col("doc_freq") + 1))))
-    return table, m
+    return table.select("bucket", "doc_freq", "idf", (F.col("idf") * _deviation(m)).alias("std")), m
+
+
+def _deviation(n_docs: int) -> Column:
+    """Sample standard deviation from the sum ``_s`` and the sum of squares ``_q``."""
+    if n_docs < 2:
+        return F.lit(0.0)
+    var = (F.col("_q") - F.col("_s") * F.col("_s") / F.lit(float(n_docs))) / F.lit(n_docs - 1.0)
+    return F.sqrt(F.greatest(var, F.lit(0.0)))
 
 
 def unseen_idf(m: int) -> float:
@@ -96,15 +107,12 @@ def feature_std(train_weights: DataFrame, n_docs: int) -> DataFrame:
     """Sample standard deviation per bucket over n documents, absent entries counting as 0."""
     sums = train_weights.groupBy("bucket").agg(F.sum("weight").alias("_s"),
                                                F.sum(F.col("weight") * F.col("weight")).alias("_q"))
-    if n_docs < 2:
-        return sums.select("bucket", F.lit(0.0).alias("std"))
-    var = (F.col("_q") - F.col("_s") * F.col("_s") / F.lit(float(n_docs))) / F.lit(n_docs - 1.0)
-    return sums.select("bucket", F.sqrt(F.greatest(var, F.lit(0.0))).alias("std"))
+    return sums.select("bucket", _deviation(n_docs).alias("std"))
 
 
 def scale_features(weights: DataFrame, std: DataFrame) -> DataFrame:
     """Divide each weight by its bucket's standard deviation (0 when that is 0); no centring."""
-    joined = weights.join(F.broadcast(std), "bucket", "left")
+    joined = weights.join(F.broadcast(std.select("bucket", "std")), "bucket", "left")
     s = F.coalesce(F.col("std"), F.lit(0.0))
     return joined.withColumn("scaled", F.when(s > 0, F.col("weight") / s).otherwise(F.lit(0.0)))
 

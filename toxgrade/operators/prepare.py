@@ -11,6 +11,7 @@ from toxgrade.functions.labels import (SPLIT_SEED, UNDERSAMPLE_SEED, hash_bucket
                                        split_side, toxicity_level)
 from toxgrade.functions.text import normalize_text
 from toxgrade.schemas import FLAGS
+from toxgrade.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -181,7 +182,7 @@ def check_corpus(corpus: DataFrame, on_problem: str = "warn", key: str = "id") -
     or 'fail' (raise when any problem is found).  Returns the findings."""
     if on_problem not in ("warn", "fail"):
         raise ValueError("on_problem must be 'warn' or 'fail'")
-    findings = corpus_problems(corpus, key)
+    findings = cut_lineage(corpus_problems(corpus, key))  # one pass serves the summary and the result
     summary = findings.groupBy("problem").agg(F.count(F.lit(1)).alias("ids")).collect()
     if summary:
         text = ", ".join(f"{r['problem']}: {r['ids']}" for r in sorted(summary, key=lambda r: r[0]))

@@ -14,7 +14,7 @@ from toxgrade.functions.text import normalize_text
 from toxgrade.operators import evaluate, features, prepare
 from toxgrade.operators.sequence import assign_sequence, explode_snapshots, snapshot_count
 from toxgrade.schemas import CORPUS_DDL, FLAGS
-from toxgrade.session import new_work_dir
+from toxgrade.session import cut_lineage, new_work_dir
 from toxgrade.sources import csv_files
 from toxgrade.sources.tables import read_table
 
@@ -84,7 +84,9 @@ def per_class_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n held-out rows with the smallest ids: text (untruncated), level and prediction."""
-    rows = _rule_scored_test(spark, data_dir).dropDuplicates(["id"])
+    rows = _rule_scored_test(spark, data_dir)
+    first = rows.select("id").distinct().orderBy("id").limit(n)  # only ids are shuffled to find them
+    rows = rows.join(F.broadcast(first), "id", "left_semi").dropDuplicates(["id"])
     return (rows.select("id", normalize_text(F.col("comment_text")).alias("comment_text"),
                         "toxicity_level", "prediction")
             .orderBy("id").limit(n))
@@ -118,32 +120,29 @@ def idf_fit(spark: SparkSession, data_dir: str, num_features: int = 15000) -> Da
     """Document frequency and idf per bucket over the training side (copies included)."""
     train = corpus(spark, data_dir).where(split_side(F.col("id")) == "train")
     table, _ = features.idf_table(train, num_features)
-    return table
+    return table.select("bucket", "doc_freq", "idf")
 
 
 def _tfidf(spark: SparkSession, data_dir: str, num_features: int):
     c = corpus(spark, data_dir)
     train = c.where(split_side(F.col("id")) == "train")
-    idf, m = features.idf_table(train, num_features)
+    fitted, m = features.idf_table(train, num_features)
     tf = features.term_frequencies(prepare.one_row_per_id(c).select("id", "comment_text"),
                                    ["id"], num_features)
-    return features.tfidf(tf, idf, m), idf, m, train
+    fitted = cut_lineage(fitted)  # one row per hash bucket, read by two joins
+    return features.tfidf(tf, fitted, m), fitted
 
 
 def tfidf(spark: SparkSession, data_dir: str, num_features: int = 15000) -> DataFrame:
     """(id, bucket, tf, weight) with training-side idf; unseen buckets weigh ln(m + 1)."""
-    weights, _, _, _ = _tfidf(spark, data_dir, num_features)
+    weights, _ = _tfidf(spark, data_dir, num_features)
     return weights.select("id", "bucket", "tf", "weight")
 
 
 def scale_features(spark: SparkSession, data_dir: str, num_features: int = 15000) -> DataFrame:
     """TF-IDF weights divided by their training-side sample standard deviation."""
-    weights, idf, m, train = _tfidf(spark, data_dir, num_features)
-    docs = train.select("comment_text").withColumn("_doc", F.monotonically_increasing_id())
-    train_tf = features.term_frequencies(docs, ["_doc"], num_features)
-    train_w = features.tfidf(train_tf, idf, m)
-    std = features.feature_std(train_w, m)
-    return features.scale_features(weights, std).select("id", "bucket", "scaled")
+    weights, fitted = _tfidf(spark, data_dir, num_features)
+    return features.scale_features(weights, fitted).select("id", "bucket", "scaled")
 
 
 def numbered_corpus(corpus_df: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ def _evaluate_on_test(model, test: DataFrame) -> dict:
 
 def _undersampled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     train = labelled(spark, data_dir, "train")
-    kept = prepare.undersample(train)
-    texts = prepare.one_row_per_id(train).select("id", "comment_text")
+    kept = cut_lineage(prepare.undersample(train))
+    texts = prepare.one_row_per_id(train.join(kept, "id", "left_semi")).select("id", "comment_text")
     return kept.join(texts, "id").select("id", "comment_text", LABEL)
 
 
