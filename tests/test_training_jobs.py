@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
+from toxgrade.operators import prepare
 from toxgrade.operators import training as ops
 from toxgrade.plans import training
 
@@ -69,3 +70,13 @@ def test_saved_model_is_catalogued_and_scores_conversations(spark, tmp_path):
                                registry.catalog_table(list_model_store(spark, root))).first().loadable
     scored = training.score_conversations(spark, folder, store_root=root, version="v1.0")
     assert scored.count() == spark.read.parquet(f"{folder}/conversations.parquet").count()
+
+
+def test_undersampled_rows_have_their_own_texts(spark):
+    folder = data_dir("odd")
+    train = training.labelled(spark, folder, "train")
+    rows = training._undersampled_train(spark, folder).collect()
+    texts = {(r.id, r.comment_text) for r in train.collect()}
+    assert rows and all((r.id, r.comment_text) in texts for r in rows)
+    want = sorted(tuple(r) for r in prepare.undersample(train).collect())
+    assert sorted((r.id, r.toxicity_level) for r in rows) == want
