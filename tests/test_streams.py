@@ -227,3 +227,21 @@ def test_retry_after_a_lost_run_row_reuses_the_saved_model(spark):
     saved = [d for d in os.listdir(f"{store.root}/models") if d.startswith("Logistic_Regression_")]
     assert len(saved) == 1
     assert again["examples"] and all(e[0] == e[0].strip() and e[1] in (0.0, 1.0) for e in again["examples"])
+
+
+def test_snapshots_are_exported_in_order_without_dealing_copies(spark, monkeypatch):
+    topic_dir, plans = tempfile.mkdtemp(prefix="topic-"), []
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    _write_files(topic_dir, [_ten_records()])
+    write = consume.write_csv
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(consume, "write_csv", noted)
+    streams.consume_topic(spark, topic_dir, store, 3)
+    assert plans and not any("hashpartitioning(batch_number" in p for p in plans)
+    for m in consume.read_manifests(spark, store).collect():
+        with open(m.csv_path) as lines:
+            assert [line.split(",")[0] for line in lines][1:] == [f"comment number {i}" for i in range(m.rows)]
