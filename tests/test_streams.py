@@ -245,3 +245,17 @@ def test_snapshots_are_exported_in_order_without_dealing_copies(spark, monkeypat
     for m in consume.read_manifests(spark, store).collect():
         with open(m.csv_path) as lines:
             assert [line.split(",")[0] for line in lines][1:] == [f"comment number {i}" for i in range(m.rows)]
+
+
+def test_texts_are_prepared_once_for_all_snapshots(spark, monkeypatch):
+    # made-up labelled comments
+    recs = [_record(i, ("awful idiot" if i % 3 == 0 else "kind words") + f" {i}", toxic=int(i % 3 == 0)) for i in range(40)]
+    topic_dir, prepared = tempfile.mkdtemp(prefix="topic-"), []
+    store = consume.SnapshotStore(tempfile.mkdtemp(prefix="store-"))
+    _write_files(topic_dir, [recs])
+    table = retrain.snapshot_training_table
+    monkeypatch.setattr(retrain, "snapshot_training_table", lambda *a: prepared.append(a) or table(*a))
+    streams.consume_topic(spark, topic_dir, store, 10)
+    runs = streams.retrain_store(spark, store, ModelConfig(num_features=64, max_iter=3)).orderBy("batch_number").collect()
+    assert len(prepared) == 1 and [r.train_rows + r.test_rows for r in runs] == [10, 20, 30, 40]
+    assert [r.model_path for r in runs] == sorted(r.model_path for r in runs)  # saved in the snapshots' order
