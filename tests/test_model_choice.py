@@ -62,6 +62,13 @@ def test_tuning_ignores_test_rows(spark, folder, tmp_path):
     assert [r.chosen for r in again] == [r.chosen for r in rows]
 
 
+def test_tuning_hashes_texts_once(spark, folder, tmp_path, monkeypatch):
+    fit, given = training.fit_penalties, []
+    monkeypatch.setattr(training, "fit_penalties", lambda rows, *a: given.append(rows.columns) or fit(rows, *a))
+    jobs.tune_classifier(spark, folder, f"{tmp_path}/models", (0.0, 0.1))
+    assert len(given) == jobs.FOLDS and not any("comment_text" in columns for columns in given)
+
+
 def test_level_terms(spark, folder):
     train = jobs.labelled(spark, folder, "train")
     model = training.fit(train, training.ModelConfig(num_features=12))  # few buckets, so words collide
