@@ -242,6 +242,8 @@ def test_snapshots_are_exported_in_order_without_dealing_copies(spark, monkeypat
     monkeypatch.setattr(consume, "write_csv", noted)
     streams.consume_topic(spark, topic_dir, store, 3)
     assert plans and not any("hashpartitioning(batch_number" in p for p in plans)
+    # the records are sorted before they are cached, not again for each file
+    assert all("InMemoryTableScan" in p and "Sort " not in p.split("InMemoryTableScan")[0] for p in plans)
     for m in consume.read_manifests(spark, store).collect():
         with open(m.csv_path) as lines:
             assert [line.split(",")[0] for line in lines][1:] == [f"comment number {i}" for i in range(m.rows)]
